@@ -13,7 +13,8 @@ hot segment is split over many tasks:
 2. A native window per (range, segment) computes the local values.
 3. One summary row per range (first and last segment, their totals and edge
    values) gives, per range, what the earlier and later ranges carry in.  The
-   summary has at most one row per range, so it is broadcast safely.
+   summary has at most one row per range, whatever the data size, so it is
+   combined on the driver and broadcast safely.
 4. Local values plus carries give the exact global values.
 """
 
@@ -23,6 +24,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerwise.session import checkpoint_root
 
@@ -84,8 +86,7 @@ def ordered_scan(
         return hidden[(prefix, name)][0]
 
     sort_exprs = [F.col(c).asc_nulls_first() for c in segs] + list(order_by)
-    ranged = checkpointed(
-        base.repartitionByRange(n_ranges, *sort_exprs).withColumn(PART, F.spark_partition_id()))
+    ranged = base.repartitionByRange(n_ranges, *sort_exprs).withColumn(PART, F.spark_partition_id())
 
     w = Window.partitionBy(PART, *segs).orderBy(*order_by)
     w_run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -107,20 +108,24 @@ def ordered_scan(
         local_cols.append(F.lag(F.col(h("lg", name))).over(w).alias(h("lg", name) + "_l"))
     for name in leads:
         local_cols.append(F.lead(F.col(h("ld", name))).over(w).alias(h("ld", name) + "_l"))
-    local = ranged.select("*", *local_cols)
+    # The range numbers are fixed once this is written: later reads see the same rows in the same range.
+    local = checkpointed(ranged.select("*", *local_cols))
 
-    # Per range: the first segment's head and the last segment's tail.
+    # Per range, in one pass: the first segment's head row and the last segment's tail row.
     head_fields = [_SEG, _CNT] + [h("ss", n) + sfx for n in segment_sums for sfx in ("_s", "_c")] \
         + [h("ld", n) for n in leads]
     tail_fields = [_SEG, _CNT] + [h("rs", n) + sfx for n in running_sums for sfx in ("_s", "_c")] \
         + [h("ss", n) + sfx for n in segment_sums for sfx in ("_s", "_c")] + [h("lg", n) for n in lags]
-    heads = (local.where(F.col(_RN) == 1)
-             .groupBy(PART).agg(F.min_by(F.struct(*head_fields), F.col(_SEG)).alias("h")))
-    tails = (local.where(F.col(_RN) == F.col(_CNT))
-             .groupBy(PART).agg(F.max_by(F.struct(*tail_fields), F.col(_SEG)).alias("t")))
-    bounds = heads.join(tails, PART)
-
-    carry = _carries(bounds, running_sums, segment_sums, lags, leads, h)
+    is_head, is_tail = F.col(_RN) == 1, F.col(_RN) == F.col(_CNT)
+    bounds = local.where(is_head | is_tail).groupBy(PART).agg(
+        F.min_by(F.struct(*head_fields), F.when(is_head, F.col(_SEG))).alias("h"),
+        F.max_by(F.struct(*tail_fields), F.when(is_tail, F.col(_SEG))).alias("t"))
+
+    carry = _carries(bounds, head_fields, tail_fields,
+                     before_fields=[_CNT] + [h("rs", n) + sfx for n in running_sums for sfx in ("_s", "_c")]
+                     + [h("ss", n) + sfx for n in segment_sums for sfx in ("_s", "_c")],
+                     after_fields=[_CNT] + [h("ss", n) + sfx for n in segment_sums for sfx in ("_s", "_c")],
+                     lag_fields=[h("lg", n) for n in lags], lead_fields=[h("ld", n) for n in leads])
     joined = local.join(F.broadcast(carry), PART, "left")
 
     first = F.col(_SEG).eqNullSafe(F.col("h_seg"))
@@ -157,49 +162,57 @@ def ordered_scan(
     return joined.select(*[F.col(c) for c in out_cols], *results)
 
 
-def _carries(bounds, running_sums, segment_sums, lags, leads, h) -> DataFrame:
-    """Per range: sums carried in from earlier and later ranges of the same segment.
+def _carries(bounds: DataFrame, head_fields, tail_fields, before_fields, after_fields, lag_fields,
+             lead_fields) -> DataFrame:
+    """Per range: what earlier and later ranges of the same segment carry in.
+
+    ``bounds`` holds one summary row per non-empty range (at most the number of
+    ranges, whatever the data size), so it is gathered on the driver, combined
+    in range order and returned as a small table for a broadcast join.
 
-    ``bounds`` has at most one row per range, so the windows here run over a
-    table whose size is bounded by the number of ranges.
+    * ``cb_*``: sums of the earlier ranges whose last segment is this range's first;
+    * ``ca_*``: sums of the later ranges whose first segment is this range's last;
+    * ``cl_*``: the last row of the previous range, when it ends this range's first segment;
+    * ``cn_*``: the first row of the next range, when it starts this range's last segment.
     """
-    before_fields = [_CNT] + [h("rs", n) + sfx for n in running_sums for sfx in ("_s", "_c")] \
-        + [h("ss", n) + sfx for n in segment_sums for sfx in ("_s", "_c")]
-    after_fields = [_CNT] + [h("ss", n) + sfx for n in segment_sums for sfx in ("_s", "_c")]
-
-    # Earlier ranges whose last segment is this range's first segment.
-    contrib = bounds.select(F.col("t." + _SEG).alias("k"), F.col(PART).alias("pos"), F.lit(1).alias("kind"),
-                            *[F.col("t." + f).alias(f) for f in before_fields])
-    query = bounds.select(F.col("h." + _SEG).alias("k"), F.col(PART).alias("pos"), F.lit(0).alias("kind"),
-                          *[F.lit(None).cast(contrib.schema[f].dataType).alias(f) for f in before_fields])
-    wb = Window.partitionBy("k").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cb = (contrib.unionByName(query)
-          .select("pos", "kind", *[F.sum(f).over(wb).alias("cb_" + f) for f in before_fields])
-          .where(F.col("kind") == 0).drop("kind"))
-
-    # Later ranges whose first segment is this range's last segment.
-    contrib_a = bounds.select(F.col("h." + _SEG).alias("k"), F.col(PART).alias("pos"), F.lit(1).alias("kind"),
-                              *[F.col("h." + f).alias(f) for f in after_fields])
-    query_a = bounds.select(F.col("t." + _SEG).alias("k"), F.col(PART).alias("pos"), F.lit(0).alias("kind"),
-                            *[F.lit(None).cast(contrib_a.schema[f].dataType).alias(f) for f in after_fields])
-    wa = Window.partitionBy("k").orderBy(F.col("pos").desc(), "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ca = (contrib_a.unionByName(query_a)
-          .select("pos", "kind", *[F.sum(f).over(wa).alias("ca_" + f) for f in after_fields])
-          .where(F.col("kind") == 0).drop("kind"))
-
-    # Edge values of the neighbouring non-empty ranges.  ``bounds`` holds at most
-    # one row per range, so this unpartitioned window is bounded.
-    wo = Window.orderBy(PART)
-    edge_cols = [F.col(PART), F.col("h." + _SEG).alias("h_seg"), F.col("t." + _SEG).alias("t_seg")]
-    for n in lags:
-        lv = h("lg", n)
-        prev_t = F.lag(F.col("t"), 1).over(wo)
-        edge_cols.append(F.when(prev_t[_SEG].eqNullSafe(F.col("h." + _SEG)), prev_t[lv]).alias("cl_" + lv))
-    for n in leads:
-        lv = h("ld", n)
-        next_h = F.lead(F.col("h"), 1).over(wo)
-        edge_cols.append(F.when(next_h[_SEG].eqNullSafe(F.col("t." + _SEG)), next_h[lv]).alias("cn_" + lv))
-    edges = bounds.select(*edge_cols)
-    return (edges.join(cb.withColumnRenamed("pos", PART), PART, "left")
-            .join(ca.withColumnRenamed("pos", PART), PART, "left"))
+    spark = bounds.sparkSession
+    h_type = bounds.schema["h"].dataType
+    t_type = bounds.schema["t"].dataType
+    seg_type = h_type[_SEG].dataType
+    fields = [T.StructField(PART, T.IntegerType()), T.StructField("h_seg", seg_type), T.StructField("t_seg", seg_type)]
+    fields += [T.StructField("cb_" + f, t_type[f].dataType) for f in before_fields]
+    fields += [T.StructField("ca_" + f, h_type[f].dataType) for f in after_fields]
+    fields += [T.StructField("cl_" + f, t_type[f].dataType) for f in lag_fields]
+    fields += [T.StructField("cn_" + f, h_type[f].dataType) for f in lead_fields]
+    schema = T.StructType(fields)
+
+    ranges = sorted(bounds.collect(), key=lambda r: r[PART])
+    heads = [r["h"] for r in ranges]
+    tails = [r["t"] for r in ranges]
+    segs_h = [tuple(hd[_SEG]) for hd in heads]
+    segs_t = [tuple(tl[_SEG]) for tl in tails]
+
+    def add(acc, row, names):
+        return [a if row[f] is None else (row[f] if a is None else a + row[f]) for a, f in zip(acc, names)]
+
+    before = []
+    open_sums: dict = {}
+    for i in range(len(ranges)):
+        before.append(open_sums.get(segs_h[i], [None] * len(before_fields)))
+        acc = open_sums.get(segs_t[i], [None] * len(before_fields))
+        open_sums = {segs_t[i]: add(acc, tails[i], before_fields)}
+    after = [None] * len(ranges)
+    open_sums = {}
+    for i in range(len(ranges) - 1, -1, -1):
+        after[i] = open_sums.get(segs_t[i], [None] * len(after_fields))
+        acc = open_sums.get(segs_h[i], [None] * len(after_fields))
+        open_sums = {segs_h[i]: add(acc, heads[i], after_fields)}
+
+    out = []
+    for i, r in enumerate(ranges):
+        prev_ok = i > 0 and segs_t[i - 1] == segs_h[i]
+        next_ok = i + 1 < len(ranges) and segs_h[i + 1] == segs_t[i]
+        out.append((r[PART], heads[i][_SEG], tails[i][_SEG], *before[i], *after[i],
+                    *[tails[i - 1][f] if prev_ok else None for f in lag_fields],
+                    *[heads[i + 1][f] if next_ok else None for f in lead_fields]))
+    return spark.createDataFrame(out, schema)

@@ -191,8 +191,11 @@ def customer_rank_page(spark: SparkSession, source, page: int = 1, page_size: in
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size must be at least 1")
     t = tables_of(spark, source)
-    ranked = rank_values(customer_revenue(t), "revenue", descending=True, rank="sales_rank")
-    numbered = number_rows(ranked, [F.col("revenue").desc(), F.col("customer_id")], row_number="row_number")
+    numbered = number_rows(customer_revenue(t), [F.col("revenue").desc(), F.col("customer_id")],
+                           row_number="row_number")
+    # The rank of a revenue value is the row number of its first customer.
+    firsts = numbered.groupBy("revenue").agg(F.min("row_number").alias("sales_rank"))
+    numbered = numbered.join(firsts, "revenue")
     lo, hi = (page - 1) * page_size, page * page_size
     out = numbered.where((F.col("row_number") > lo) & (F.col("row_number") <= hi))
     return conform(out.withColumnRenamed("revenue", "total_sales"),

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.schema import conform
-from ledgerwise.operators.ranking import number_rows, rank_values
 from ledgerwise.operators.subtotals import cube_sets, grouping_sets, rollup_sets
 from ledgerwise.operators.topk import latest_per_group
 from ledgerwise.sources.tables import tables_of
@@ -34,10 +33,14 @@ def region_population_rank(spark: SparkSession, source, region: str = "Americas"
     t = tables_of(spark, source)
     countries = t.countries.where(F.col("region") == F.lit(region)).select(
         "country_id", "country_name", "latest_recorded_population")
-    ranked = rank_values(countries, "latest_recorded_population", descending=True, nulls_last=True,
-                         rank="top_most_populated_countries_rank")
-    numbered = number_rows(ranked, [F.col("latest_recorded_population").desc_nulls_last(),
-                                    F.col("country_name"), F.col("country_id")], row_number="row_number")
+    # One row per country of one region: a dimension bounded by the world's
+    # countries, so a single ordered window is the cheapest plan.
+    by_population = Window.orderBy(F.col("latest_recorded_population").desc_nulls_last())
+    numbered = countries.select(
+        "*",
+        F.rank().over(by_population).alias("top_most_populated_countries_rank"),
+        F.row_number().over(Window.orderBy(F.col("latest_recorded_population").desc_nulls_last(),
+                                           F.col("country_name"), F.col("country_id"))).alias("row_number"))
     return conform(numbered, "country_id bigint, country_name string, row_number bigint, "
                              "top_most_populated_countries_rank bigint, latest_recorded_population bigint")
 

@@ -55,7 +55,10 @@ def monthly_item_dense_rank(spark: SparkSession, source) -> DataFrame:
         F.sum("q").alias("q"))
     named = per_item.join(t.stock_items.select("stock_item_id", "stock_item_name"), "stock_item_id")
     sold = named.groupBy("month", "stock_item_name").agg(F.sum("q").cast("bigint").alias("sold"))
-    ranked = rank_values(sold, "sold", descending=True, partition_by=["month"], dense_rank="rank")
+    # A month's window holds one row per item name, so its size is bounded by
+    # the item catalogue however many lines the month has.
+    ranked = sold.withColumn("rank", F.dense_rank().over(
+        Window.partitionBy("month").orderBy(F.col("sold").desc())))
     out = conform(ranked, "month string, stock_item_name string, sold bigint, rank bigint")
     return out.orderBy(F.col("month").desc(), "rank", "stock_item_name")
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.numeric import exact_mean
 from ledgerwise.functions.schema import conform
-from ledgerwise.operators.ranking import rank_values
 from ledgerwise.operators.scan import ordered_scan
 from ledgerwise.operators.subtotals import grouping_sets, rollup_sets
 from ledgerwise.sources.tables import tables_of
@@ -18,8 +17,9 @@ def delivery_method_dense_rank(spark: SparkSession, source) -> DataFrame:
     t = tables_of(spark, source)
     counts = t.purchase_orders.groupBy("delivery_method_id").agg(
         F.count(F.lit(1)).alias("count_of_purchase_orders"))
-    ranked = rank_values(counts, "count_of_purchase_orders", descending=True,
-                         dense_rank="dense_rank_of_delivery_method")
+    # One row per delivery method: bounded by the methods on offer, not by orders.
+    ranked = counts.withColumn("dense_rank_of_delivery_method", F.dense_rank().over(
+        Window.orderBy(F.col("count_of_purchase_orders").desc())))
     return conform(ranked, "delivery_method_id int, count_of_purchase_orders bigint, "
                            "dense_rank_of_delivery_method bigint")
 
