@@ -1,9 +1,17 @@
 """Order-insensitive comparison of result rows."""
 
 import math
+from datetime import datetime, timezone
 from decimal import Decimal
 
 
+def _plain(value):
+    """Timestamps as naive UTC, so that zone-aware and naive readings compare."""
+    if isinstance(value, datetime) and value.tzinfo is not None:
+        return value.astimezone(timezone.utc).replace(tzinfo=None)
+    return value
+
+
 def _norm(value):
     if isinstance(value, float):
         return ("f", round(value, 6))
@@ -27,8 +35,8 @@ def _same(a, b, tol):
 
 
 def assert_same_rows(actual, expected, tol=1e-9):
-    actual = sorted((tuple(r) for r in actual), key=_key)
-    expected = sorted((tuple(r) for r in expected), key=_key)
+    actual = sorted((tuple(_plain(v) for v in r) for r in actual), key=_key)
+    expected = sorted((tuple(_plain(v) for v in r) for r in expected), key=_key)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for a, e in zip(actual, expected):
         assert len(a) == len(e)
