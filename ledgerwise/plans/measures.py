@@ -52,19 +52,24 @@ def orders_with_value(t: SalesTables, columns: Sequence[str] = ("customer_id",))
     return order_values(t).join(orders, "order_id")
 
 
-def invoice_line_totals(t: SalesTables) -> DataFrame:
-    """Per ``invoice_id`` of current lines: revenue, units and line count (invoices unchecked)."""
-    cur = current_lines(t.invoice_lines, ["invoice_id", "quantity", "extended_price", VERSION])
+def invoice_line_totals(t: SalesTables, units: bool = False) -> DataFrame:
+    """Per ``invoice_id`` of current lines: revenue and line count, plus units if asked (invoices unchecked).
+
+    Only the columns needed are carried through the version de-duplication,
+    so the line scan reads nothing more.
+    """
+    cur = current_lines(t.invoice_lines, ["invoice_id", "extended_price", VERSION] + (["quantity"] if units else []))
     return cur.groupBy("invoice_id").agg(
         F.sum("extended_price").alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("units"),
+        *([F.sum("quantity").cast("bigint").alias("units")] if units else []),
         F.count(F.lit(1)).alias("line_count"))
 
 
-def invoice_revenue(t: SalesTables, columns: Sequence[str] = ("customer_id", "invoice_date")) -> DataFrame:
+def invoice_revenue(t: SalesTables, columns: Sequence[str] = ("customer_id", "invoice_date"),
+                    units: bool = False) -> DataFrame:
     """Revenue per existing invoice with the chosen invoice columns; orphan lines drop out."""
     invoices = t.invoices.select("invoice_id", *columns)
-    return invoice_line_totals(t).join(invoices, "invoice_id")
+    return invoice_line_totals(t, units).join(invoices, "invoice_id")
 
 
 def customer_revenue(t: SalesTables) -> DataFrame:

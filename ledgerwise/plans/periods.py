@@ -35,7 +35,7 @@ def calendar_window(*order_cols) -> Window:
 
 
 def _monthly_revenue(t) -> DataFrame:
-    per_invoice = invoice_revenue(t, ["invoice_date"])
+    per_invoice = invoice_revenue(t, ["invoice_date"], units=True)
     return per_invoice.groupBy(F.year("invoice_date").alias("sales_year"),
                                F.month("invoice_date").alias("sales_month")).agg(
         F.sum("revenue").alias("monthly_sales"),
