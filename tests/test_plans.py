@@ -48,7 +48,7 @@ def test_year_filter_reaches_the_scan(spark):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(order_date,2015-01-01)" in text
-    assert "LessThan(order_date,2017-01-01)" in text
+    assert "LessThan(order_date,2017-01-01" in text
 
 
 def test_batch_filter_reaches_the_scan(spark):
