@@ -9,6 +9,7 @@ a table's contents atomically.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark import StorageLevel
@@ -27,7 +28,8 @@ INVOICE_LINE_COLUMNS = ("invoice_line_id bigint, invoice_id bigint, stock_item_i
                         "line_profit decimal(18,2), last_edited_when timestamp")
 
 
-def load_sales_tables(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def load_sales_tables(spark: SparkSession, source_dir: str, target_dir: str | None = None,
+                      parallel_tables: int = 4) -> DataFrame:
     """Read the twelve raw tables, check their schemas, write clean tables and summarise.
 
     Every schema is checked before anything is written; a missing, extra or
@@ -46,11 +48,17 @@ def load_sales_tables(spark: SparkSession, source_dir: str, target_dir: str | No
         raise ValueError("schema check failed: " + "; ".join(problems))
 
     version = new_run_id()
-    summary = []
-    for name, df in raw.items():
+
+    def load(name: str) -> tuple[str, int, int]:
+        df = raw[name]
         clean = current_lines(df) if name == "invoice_lines" else df.distinct()
         written = write_snapshot(clean, f"{target_dir}/{name}", version)
-        summary.append((name, df.count(), spark.read.parquet(written).count()))
+        return name, df.count(), spark.read.parquet(written).count()
+
+    # The tables are independent; submitting their jobs together keeps the
+    # cluster busy while small dimension tables are written.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        summary = list(pool.map(load, raw))
     schema = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField("rows_read", T.LongType()),
                            T.StructField("rows_written", T.LongType())])

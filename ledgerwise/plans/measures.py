@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerwise.sources.tables import SalesTables
 
@@ -31,12 +32,24 @@ def current_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> Dat
     always kept); leave out long text when it is not needed.
     """
     wanted = [c for c in (columns or lines.columns) if c not in (LINE_KEY,)]
+    if all(_fixed_width(lines.schema[c].dataType) for c in wanted):
+        # One max_by per column keeps fixed-width buffers, so Spark can use a
+        # hash aggregate instead of sorting the lines.
+        return lines.groupBy(LINE_KEY).agg(
+            *[(F.max(c) if c == VERSION else F.max_by(c, VERSION)).alias(c) for c in wanted])
     fields = [c for c in wanted if c != VERSION] + [VERSION]
     latest = lines.groupBy(LINE_KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in fields]), F.col(VERSION)).alias("__row"))
     return latest.select(LINE_KEY, *[F.col("__row." + c).alias(c) for c in wanted])
 
 
+def _fixed_width(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.DecimalType):
+        return dtype.precision <= 18
+    return isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BooleanType, T.DateType,
+                              T.TimestampType, T.DoubleType, T.FloatType))
+
+
 def order_values(t: SalesTables) -> DataFrame:
     """One row per order that has lines: ``order_id, order_value``.
 
