@@ -12,6 +12,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.operators.scan import checkpointed
+
 
 def distinct_count_sketch(col: str | Column, lg_k: int = 16) -> Column:
     """Approximate distinct count from an HLL sketch (exact for small counts)."""
@@ -51,6 +53,8 @@ def approx_ntile(df: DataFrame, k: int, value: str, tie: str, out: str, accuracy
     decrease along the order, and a row can land in a neighbouring tile only
     near a border.
     """
+    # Several small aggregates read the input; materialise it once.
+    df = checkpointed(df)
     n = df.count()
     if n == 0:
         return df.withColumn(out, F.lit(None).cast("int"))

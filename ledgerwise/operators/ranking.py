@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.scan import ordered_scan
+from ledgerwise.operators.scan import checkpointed, ordered_scan
 
 _W = "__w"
 _CUM = "__cum"
@@ -56,6 +56,9 @@ def rank_values(
     first ascending and last descending unless ``nulls_last`` says otherwise.
     """
     keys = list(partition_by) + [value]
+    # The input is read twice (for its distinct values and for the join back);
+    # materialising it once keeps its upstream work from running twice.
+    df = checkpointed(df)
     distinct = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_W))
     scanned = ordered_scan(
         distinct, [_sort(value, descending, nulls_last)], partition_by,
