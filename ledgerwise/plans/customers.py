@@ -9,6 +9,7 @@ whole customer list in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -308,6 +309,26 @@ def customer_scorecard(spark: SparkSession, source) -> DataFrame:
                            "ledger_balance decimal(38,2), latest_invoice_date date")
 
 
+
+def customer_ledger_aging(spark: SparkSession, source, as_of: date = date(2016, 5, 31)) -> DataFrame:
+    """Per known customer, the ledger balance as of ``as_of`` split by transaction age.
+
+    Ages are whole days from the transaction date to ``as_of``: 0-30, 31-60,
+    61-90 and over 90 days; later transactions are ignored.  One aggregation
+    per customer, with the buckets as conditional sums.
+    """
+    t = tables_of(spark, source)
+    tx = t.customer_transactions.where(F.col("transaction_date") <= F.lit(as_of))
+    age = F.datediff(F.lit(as_of), F.col("transaction_date"))
+    amount = F.col("transaction_amount")
+    buckets = {"age_0_30": age <= 30, "age_31_60": (age > 30) & (age <= 60), "age_61_90": (age > 60) & (age <= 90),
+               "age_over_90": age > 90}
+    aged = tx.groupBy("customer_id").agg(*[F.sum(F.when(cond, amount)).alias(n) for n, cond in buckets.items()],
+                                        F.sum(amount).alias("balance"))
+    out = aged.join(t.customer_accounts.select("customer_id", "customer_name"), "customer_id")
+    return conform(out, "customer_id bigint, customer_name string, age_0_30 decimal(38,2), age_31_60 decimal(38,2), "
+                        "age_61_90 decimal(38,2), age_over_90 decimal(38,2), balance decimal(38,2)")
+
 # DuckDB SQL stating each report's result; the tests compare the reports with it.
 CUSTOMER_ORDER_SPEND_RANK_SQL = "WITH " + ORDER_VALUES_SQL + """,
 tot AS (SELECT customer_id, sum(v) AS total_spent FROM ord GROUP BY customer_id)
@@ -461,3 +482,18 @@ LEFT JOIN tv ON a.customer_id = tv.customer_id
 LEFT JOIN rv ON a.customer_id = rv.customer_id
 LEFT JOIN lb ON a.customer_id = lb.customer_id
 LEFT JOIN li ON a.customer_id = li.customer_id"""
+
+CUSTOMER_LEDGER_AGING_SQL = """
+SELECT t.customer_id, a.customer_name,
+       CAST(sum(CASE WHEN DATE '2016-05-31' - t.transaction_date <= 30 THEN t.transaction_amount END) AS DECIMAL(38,2))
+         AS age_0_30,
+       CAST(sum(CASE WHEN DATE '2016-05-31' - t.transaction_date BETWEEN 31 AND 60 THEN t.transaction_amount END)
+         AS DECIMAL(38,2)) AS age_31_60,
+       CAST(sum(CASE WHEN DATE '2016-05-31' - t.transaction_date BETWEEN 61 AND 90 THEN t.transaction_amount END)
+         AS DECIMAL(38,2)) AS age_61_90,
+       CAST(sum(CASE WHEN DATE '2016-05-31' - t.transaction_date > 90 THEN t.transaction_amount END) AS DECIMAL(38,2))
+         AS age_over_90,
+       CAST(sum(t.transaction_amount) AS DECIMAL(38,2)) AS balance
+FROM customer_transactions t JOIN customer_accounts a ON t.customer_id = a.customer_id
+WHERE t.transaction_date <= DATE '2016-05-31'
+GROUP BY t.customer_id, a.customer_name"""

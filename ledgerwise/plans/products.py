@@ -215,6 +215,27 @@ def item_sales_overview(spark: SparkSession, source) -> DataFrame:
                            "group_count int, units_percent_rank double")
 
 
+
+def item_monthly_units_yoy(spark: SparkSession, source) -> DataFrame:
+    """Units per item and (year, month) of invoice date beside the same month a year earlier.
+
+    Current lines with an invoice only.  The earlier year is found with an
+    equi-join on (item, year - 1, month), so each month meets exactly its
+    counterpart; ``previous_year_units`` is NULL when the item had no lines then.
+    """
+    t = tables_of(spark, source)
+    cur = current_lines(t.invoice_lines, ["invoice_id", "stock_item_id", "quantity", VERSION])
+    per_invoice = cur.groupBy("invoice_id", "stock_item_id").agg(F.sum("quantity").alias("q"))
+    dated = per_invoice.join(t.invoices.select("invoice_id", "invoice_date"), "invoice_id")
+    monthly = dated.groupBy("stock_item_id", F.year("invoice_date").alias("sales_year"),
+                            F.month("invoice_date").alias("sales_month")).agg(F.sum("q").cast("bigint").alias("units"))
+    earlier = monthly.select("stock_item_id", (F.col("sales_year") + 1).alias("sales_year"), "sales_month",
+                             F.col("units").alias("previous_year_units"))
+    out = monthly.join(earlier, ["stock_item_id", "sales_year", "sales_month"], "left").withColumn(
+        "units_change", F.col("units") - F.col("previous_year_units"))
+    return conform(out, "stock_item_id bigint, sales_year int, sales_month int, units bigint, "
+                        "previous_year_units bigint, units_change bigint")
+
 # DuckDB SQL stating each report's result; the tests compare the reports with it.
 TOP5_PRICED_ITEMS_SQL = """
 SELECT stock_item_id, stock_item_name, unit_price,
@@ -320,3 +341,10 @@ SELECT t.stock_item_id, s.stock_item_name, s.brand, CAST(t.u AS BIGINT) AS total
        CASE WHEN t.cnt > 1 THEN CAST(100 * (t.rk - 1) AS DOUBLE) / CAST(t.cnt - 1 AS DOUBLE) ELSE 0.0 END
          AS units_percent_rank
 FROM ranked t LEFT JOIN stock_items s ON t.stock_item_id = s.stock_item_id"""
+
+ITEM_MONTHLY_UNITS_YOY_SQL = "WITH " + REVENUE_LINES_SQL + """,
+m AS (SELECT stock_item_id, year(invoice_date) AS y, month(invoice_date) AS mo, sum(quantity) AS u
+      FROM rev GROUP BY 1, 2, 3)
+SELECT a.stock_item_id, CAST(a.y AS INTEGER) AS sales_year, CAST(a.mo AS INTEGER) AS sales_month,
+       CAST(a.u AS BIGINT) AS units, CAST(b.u AS BIGINT) AS previous_year_units, CAST(a.u - b.u AS BIGINT) AS units_change
+FROM m a LEFT JOIN m b ON a.stock_item_id = b.stock_item_id AND b.y = a.y - 1 AND b.mo = a.mo"""

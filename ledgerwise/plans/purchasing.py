@@ -68,6 +68,20 @@ def supplier_running_spend(spark: SparkSession, source) -> DataFrame:
                             "amount_excluding_tax decimal(18,2), running_spend decimal(38,2)")
 
 
+
+def supplier_spend_rollup(spark: SparkSession, source) -> DataFrame:
+    """Supplier amounts excluding tax and transaction counts per (supplier, type, year),
+    with subtotals per (supplier, type), per supplier and overall.
+    """
+    t = tables_of(spark, source)
+    tx = t.supplier_transactions.select("supplier_id", "transaction_type",
+                                        F.year("transaction_date").alias("transaction_year"), "amount_excluding_tax")
+    dims = ["supplier_id", "transaction_type", "transaction_year"]
+    out = grouping_sets(tx, dims, rollup_sets(dims), sums={"total_excluding_tax": F.col("amount_excluding_tax")},
+                        counts={"transaction_count": None})
+    return conform(out, "supplier_id bigint, transaction_type string, transaction_year int, "
+                        "total_excluding_tax decimal(38,2), transaction_count bigint")
+
 # DuckDB SQL stating each report's result; the tests compare the reports with it.
 DELIVERY_METHOD_DENSE_RANK_SQL = """
 SELECT delivery_method_id, CAST(count(*) AS BIGINT) AS count_of_purchase_orders,
@@ -90,3 +104,9 @@ SELECT supplier_transaction_id, supplier_id, transaction_date, amount_excluding_
        CAST(sum(amount_excluding_tax) OVER (PARTITION BY supplier_id ORDER BY transaction_date, supplier_transaction_id
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_spend
 FROM supplier_transactions"""
+
+SUPPLIER_SPEND_ROLLUP_SQL = """
+SELECT supplier_id, transaction_type, CAST(year(transaction_date) AS INTEGER) AS transaction_year,
+       CAST(sum(amount_excluding_tax) AS DECIMAL(38,2)) AS total_excluding_tax,
+       CAST(count(*) AS BIGINT) AS transaction_count
+FROM supplier_transactions GROUP BY ROLLUP (supplier_id, transaction_type, year(transaction_date))"""
