@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Let Spark remove the checkpoint files of this application once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
