@@ -37,7 +37,10 @@ def test_no_single_partition_window_over_growing_tables(spark, fn):
 
 
 def test_scans_read_only_needed_columns(spark):
-    text = plan_text(customers.customer_sales_rank(spark, data_dir("sf0.001")))
+    from ledgerwise.plans.measures import customer_revenue
+    from ledgerwise.sources.tables import SalesTables
+
+    text = plan_text(customer_revenue(SalesTables(spark, data_dir("sf0.001"))))
     # Plan strings shorten long schemas, so check the start: no quantity, no description.
     assert "ReadSchema: struct<invoice_line_id:bigint,invoice_id:bigint,extended_price:decimal(18,2),last_ed" in text
     assert "description" not in text
