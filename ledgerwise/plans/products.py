@@ -346,5 +346,6 @@ ITEM_MONTHLY_UNITS_YOY_SQL = "WITH " + REVENUE_LINES_SQL + """,
 m AS (SELECT stock_item_id, year(invoice_date) AS y, month(invoice_date) AS mo, sum(quantity) AS u
       FROM rev GROUP BY 1, 2, 3)
 SELECT a.stock_item_id, CAST(a.y AS INTEGER) AS sales_year, CAST(a.mo AS INTEGER) AS sales_month,
-       CAST(a.u AS BIGINT) AS units, CAST(b.u AS BIGINT) AS previous_year_units, CAST(a.u - b.u AS BIGINT) AS units_change
+       CAST(a.u AS BIGINT) AS units, CAST(b.u AS BIGINT) AS previous_year_units,
+       CAST(a.u - b.u AS BIGINT) AS units_change
 FROM m a LEFT JOIN m b ON a.stock_item_id = b.stock_item_id AND b.y = a.y - 1 AND b.mo = a.mo"""

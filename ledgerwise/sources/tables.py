@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
-_L, _I, _S, _D, _B, _TS = T.LongType(), T.IntegerType(), T.StringType(), T.DateType(), T.BooleanType(), T.TimestampType()
+_L, _I, _S = T.LongType(), T.IntegerType(), T.StringType()
+_D, _B, _TS = T.DateType(), T.BooleanType(), T.TimestampType()
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:

@@ -241,7 +241,8 @@ def test_hot_customer_running_ledger(spark):
                transaction_date=date(2015, 1, 1) + timedelta(days=i % 50), transaction_amount=D(i % 7) - D(3),
                is_finalized=True, last_edited_when=datetime(2016, 1, 1, tzinfo=timezone.utc)) for i in range(1, 400)]
     t = tables(spark, customer_transactions=tx)
-    out = {r.customer_transaction_id: r.total_spent for r in customers.customer_running_transactions(spark, t).collect()}
+    result = customers.customer_running_transactions(spark, t).collect()
+    out = {r.customer_transaction_id: r.total_spent for r in result}
     for cust in (1, 2):
         running = D(0)
         mine = sorted((r for r in tx if r["customer_id"] == cust),
