@@ -15,11 +15,13 @@ from pyspark.sql import types as T
 from ledgerwise.functions.calendar import week_start
 from ledgerwise.functions.schema import conform
 from ledgerwise.operators.scan import ordered_scan
+from ledgerwise.operators.topk import latest_per_group
 from ledgerwise.plans.customers import CUSTOMER_RUNNING_TRANSACTIONS_SQL, LATEST_INVOICE_PER_CUSTOMER_SQL
-from ledgerwise.plans.datajobs import CURRENT_INVOICE_LINES_SQL, INVOICE_LINE_COLUMNS, merge_latest
+from ledgerwise.plans.datajobs import CURRENT_INVOICE_LINES_SQL, INVOICE_LINE_COLUMNS
 from ledgerwise.plans.periods import DAILY_RUNNING_SALES_SQL, WEEKLY_DRY_ITEMS_SQL
+from ledgerwise.plans.measures import current_lines
 from ledgerwise.session import work_dir
-from ledgerwise.sources.snapshots import read_table_snapshot
+from ledgerwise.sources.keyed_log import append_batch, compact, read_current
 from ledgerwise.streaming.streams import (
     batch_done,
     current_or_empty,
@@ -39,23 +41,30 @@ def _schema(spec: str) -> T.StructType:
     return T.StructType.fromDDL(spec)
 
 
+def _latest_lines(df: DataFrame) -> DataFrame:
+    return conform(current_lines(df), INVOICE_LINE_COLUMNS)
+
+
 def stream_invoice_line_upserts(spark: SparkSession, source_dir: str, work: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Keep a table of current invoice lines while lines and corrections stream in.
 
-    A stored line is replaced only by a later ``last_edited_when``; arrival
+    Each micro-batch appends its own latest versions to a keyed log (work in
+    proportion to the batch, not the table), and every ``compact_every``
+    batches the log is folded into a new base holding one row per line.  A
+    stored line is replaced only by a later ``last_edited_when``; arrival
     order and batch boundaries do not change the result.
     """
     checkpoint, output = _folders(spark, "stream_invoice_line_upserts", work)
-    schema = _schema(INVOICE_LINE_COLUMNS)
+    empty = spark.createDataFrame([], _schema(INVOICE_LINE_COLUMNS))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(spark, output, batch_id):
-            return
-        write_batch_snapshot(spark, output, batch_id, merge_latest(current_or_empty(spark, output, schema), batch))
+        append_batch(spark, output, batch_id, _latest_lines(batch))
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, output, batch_id, _latest_lines, empty)
 
     run_to_end(merge, table_stream(spark, source_dir, "invoice_lines", max_files_per_trigger), checkpoint)
-    return conform(current_or_empty(spark, output, schema), INVOICE_LINE_COLUMNS)
+    return read_current(spark, output, _latest_lines, empty)
 
 
 _LINE_STATE = "invoice_line_id bigint, invoice_id bigint, extended_price decimal(18,2), last_edited_when timestamp"
@@ -63,17 +72,29 @@ _INVOICE_STATE = "invoice_id bigint, invoice_date date, last_edited_when timesta
 _DAILY = "invoice_date date, day_sales decimal(38,2), running_total decimal(38,2)"
 
 
+def _latest_by(key: str, fields: list[str]):
+    def merge(df: DataFrame) -> DataFrame:
+        latest = df.groupBy(key).agg(F.max_by(F.struct(*fields), "last_edited_when").alias("r"))
+        return latest.select(key, "r.*")
+    return merge
+
+
 def stream_daily_running_sales(spark: SparkSession, source_dir: str, work: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Keep revenue per invoice day and its running total while invoices and lines stream in.
 
-    Both streams feed one query.  Each batch upserts current lines and
-    invoices into keyed tables, so a line may arrive before or long after its
-    invoice and corrections replace earlier versions; the day table is then
-    recomputed from them (one row per day, bounded by the calendar).
+    Both streams feed one query.  Each batch appends its line and invoice
+    versions to two keyed logs, so a line may arrive before or long after its
+    invoice and a correction replaces the earlier version.  The day table
+    (one row per day, bounded by the calendar) is then recomputed from the
+    current lines and invoices and written as the batch's snapshot.
     """
     checkpoint, output = _folders(spark, "stream_daily_running_sales", work)
     lines_dir, invoices_dir = output + "_lines", output + "_invoices"
+    line_merge = _latest_by("invoice_line_id", ["invoice_id", "extended_price", "last_edited_when"])
+    invoice_merge = _latest_by("invoice_id", ["invoice_date", "last_edited_when"])
+    no_lines = spark.createDataFrame([], _schema(_LINE_STATE))
+    no_invoices = spark.createDataFrame([], _schema(_INVOICE_STATE))
     lines = table_stream(spark, source_dir, "invoice_lines", max_files_per_trigger).select(
         F.lit("line").alias("kind"), "invoice_line_id", "invoice_id", "extended_price",
         F.lit(None).cast("date").alias("invoice_date"), "last_edited_when")
@@ -84,22 +105,17 @@ def stream_daily_running_sales(spark: SparkSession, source_dir: str, work: str |
     def update(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, output, batch_id):
             return
-        new_lines = conform(batch.where(F.col("kind") == "line"), _LINE_STATE)
-        new_invoices = conform(batch.where(F.col("kind") == "invoice"), _INVOICE_STATE)
-        if not batch_done(spark, lines_dir, batch_id):
-            merged = current_or_empty(spark, lines_dir, _schema(_LINE_STATE)).unionByName(new_lines)
-            latest = merged.groupBy("invoice_line_id").agg(
-                F.max_by(F.struct("invoice_id", "extended_price", "last_edited_when"), "last_edited_when").alias("r"))
-            write_batch_snapshot(spark, lines_dir, batch_id, latest.select("invoice_line_id", "r.*"))
-        if not batch_done(spark, invoices_dir, batch_id):
-            merged = current_or_empty(spark, invoices_dir, _schema(_INVOICE_STATE)).unionByName(new_invoices)
-            latest = merged.groupBy("invoice_id").agg(
-                F.max_by(F.struct("invoice_date", "last_edited_when"), "last_edited_when").alias("r"))
-            write_batch_snapshot(spark, invoices_dir, batch_id, latest.select("invoice_id", "r.*"))
-        cur = read_table_snapshot(spark, lines_dir).groupBy("invoice_id").agg(
+        append_batch(spark, lines_dir, batch_id, line_merge(conform(batch.where(F.col("kind") == "line"),
+                                                                    _LINE_STATE)))
+        append_batch(spark, invoices_dir, batch_id, invoice_merge(conform(batch.where(F.col("kind") == "invoice"),
+                                                                          _INVOICE_STATE)))
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, lines_dir, batch_id, line_merge, no_lines)
+            compact(spark, invoices_dir, batch_id, invoice_merge, no_invoices)
+        cur = read_current(spark, lines_dir, line_merge, no_lines).groupBy("invoice_id").agg(
             F.sum("extended_price").alias("s"))
-        daily = cur.join(read_table_snapshot(spark, invoices_dir), "invoice_id").groupBy("invoice_date").agg(
-            F.sum("s").alias("day_sales"))
+        dated = cur.join(read_current(spark, invoices_dir, invoice_merge, no_invoices), "invoice_id")
+        daily = dated.groupBy("invoice_date").agg(F.sum("s").alias("day_sales"))
         daily = daily.withColumn("running_total", F.sum("day_sales").over(
             Window.orderBy("invoice_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         write_batch_snapshot(spark, output, batch_id, conform(daily, _DAILY))
@@ -111,26 +127,33 @@ def stream_daily_running_sales(spark: SparkSession, source_dir: str, work: str |
 _LATEST = "customer_id bigint, invoice_id bigint, invoice_date date"
 
 
+def _latest_invoices(df: DataFrame) -> DataFrame:
+    return conform(latest_per_group(df, ["customer_id"], ["invoice_date", "invoice_id"]), _LATEST)
+
+
 def stream_latest_invoice_per_customer(spark: SparkSession, source_dir: str, work: str | None = None,
-                                       max_files_per_trigger: int | None = None) -> DataFrame:
+                                       max_files_per_trigger: int | None = None,
+                                       compact_every: int = 20) -> DataFrame:
     """Keep each customer's newest invoice (latest date, then larger id) as invoices stream in.
 
     A stateful streaming aggregation keeps one row per customer in the state
-    store; each batch's changed customers are upserted into the output.
+    store and emits the customers each batch changed; those rows are
+    appended to a keyed log whose merge keeps the newest invoice per customer,
+    so arrival order does not matter.
     """
     checkpoint, output = _folders(spark, "stream_latest_invoice_per_customer", work)
+    empty = spark.createDataFrame([], _schema(_LATEST))
     latest = table_stream(spark, source_dir, "invoices", max_files_per_trigger).groupBy("customer_id").agg(
         F.max(F.struct("invoice_date", "invoice_id")).alias("best")).select(
         "customer_id", "best.invoice_id", "best.invoice_date")
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        if batch_done(spark, output, batch_id):
-            return
-        old = current_or_empty(spark, output, _schema(_LATEST))
-        write_batch_snapshot(spark, output, batch_id, upsert_by_key(old, conform(changed, _LATEST), ["customer_id"]))
+        append_batch(spark, output, batch_id, conform(changed, _LATEST))
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, output, batch_id, _latest_invoices, empty)
 
     run_to_end(update, latest, checkpoint, output_mode="update")
-    return conform(current_or_empty(spark, output, _schema(_LATEST)), _LATEST)
+    return read_current(spark, output, _latest_invoices, empty)
 
 
 _WEEKLY = "week_start date, total_qty bigint"
@@ -161,36 +184,46 @@ _TX = "customer_transaction_id bigint, customer_id bigint, transaction_date date
 _RUNNING_TX = _TX + ", total_spent decimal(38,2)"
 
 
+def _latest_output(df: DataFrame) -> DataFrame:
+    fields = [f for f in df.columns if f != "customer_transaction_id"]
+    latest = df.groupBy("customer_transaction_id").agg(F.max_by(F.struct(*fields), "__batch").alias("r"))
+    return latest.select("customer_transaction_id", "r.*")
+
+
+def _latest_transactions(df: DataFrame) -> DataFrame:
+    return df.dropDuplicates(["customer_transaction_id"])
+
+
 def stream_customer_running_transactions(spark: SparkSession, source_dir: str, work: str | None = None,
-                                         max_files_per_trigger: int | None = None) -> DataFrame:
+                                         max_files_per_trigger: int | None = None,
+                                         compact_every: int = 20) -> DataFrame:
     """Keep each transaction's cumulative customer amount as transactions stream in.
 
     A late transaction changes the totals after it, so each batch recomputes
-    the running totals of the customers it touches (with the distributed
-    ordered scan) and replaces only their rows.
+    the running totals of only the customers it touches (with the
+    distributed ordered scan) and appends those rows to the output log; the
+    output keeps, per transaction, the row of the latest batch.
     """
     checkpoint, output = _folders(spark, "stream_customer_running_transactions", work)
     tx_dir = output + "_transactions"
+    no_tx = spark.createDataFrame([], _schema(_TX))
+    no_output = spark.createDataFrame([], _schema(_RUNNING_TX + ", __batch bigint"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(spark, output, batch_id):
-            return
         new = conform(batch, _TX)
-        if not batch_done(spark, tx_dir, batch_id):
-            old_tx = current_or_empty(spark, tx_dir, _schema(_TX))
-            write_batch_snapshot(spark, tx_dir, batch_id,
-                                 upsert_by_key(old_tx, new.dropDuplicates(["customer_transaction_id"]),
-                                               ["customer_transaction_id"]))
+        append_batch(spark, tx_dir, batch_id, _latest_transactions(new))
         touched = new.select("customer_id").distinct()
-        affected = read_table_snapshot(spark, tx_dir).join(touched, "customer_id", "left_semi")
+        affected = read_current(spark, tx_dir, _latest_transactions, no_tx).join(touched, "customer_id", "left_semi")
         recomputed = ordered_scan(affected, [F.col("transaction_date"), F.col("customer_transaction_id")],
                                   ["customer_id"], running_sums={"total_spent": F.col("transaction_amount")})
-        old = current_or_empty(spark, output, _schema(_RUNNING_TX))
-        kept = old.join(touched, "customer_id", "left_anti")
-        write_batch_snapshot(spark, output, batch_id, kept.unionByName(conform(recomputed, _RUNNING_TX)))
+        append_batch(spark, output, batch_id,
+                     conform(recomputed, _RUNNING_TX).withColumn("__batch", F.lit(batch_id).cast("bigint")))
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, tx_dir, batch_id, _latest_transactions, no_tx)
+            compact(spark, output, batch_id, _latest_output, no_output)
 
     run_to_end(update, table_stream(spark, source_dir, "customer_transactions", max_files_per_trigger), checkpoint)
-    return conform(current_or_empty(spark, output, _schema(_RUNNING_TX)), _RUNNING_TX)
+    return conform(read_current(spark, output, _latest_output, no_output), _RUNNING_TX)
 
 
 # DuckDB SQL stating each job's final output: the batch answer over the same tables.

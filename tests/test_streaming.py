@@ -1,5 +1,6 @@
 """Streaming jobs end equal to the batch answers, across restarts and arrival orders."""
 
+import inspect
 import os
 import tempfile
 
@@ -57,6 +58,7 @@ def test_stream_resumes_after_stop(spark, name, fn, sql, tables):
             for f in os.listdir(staging):
                 if f.endswith(".parquet"):
                     os.link(f"{staging}/{f}", f"{src}/{tname}.parquet/p{i}-{f}")
-        out = fn(spark, src, work=work, max_files_per_trigger=1)
+        extra = {"compact_every": 2} if "compact_every" in inspect.signature(fn).parameters else {}
+        out = fn(spark, src, work=work, max_files_per_trigger=1, **extra)
     result = duck_connection(data_dir("odd")).execute(sql)
     assert_same_rows(out.collect(), result.fetchall())
