@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, time, timedelta, timezone
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from pyspark.sql import types as T
 from ledgerwise.functions.schema import conform
 from ledgerwise.plans.measures import CURRENT_LINES_SQL, LINE_KEY, VERSION, current_lines
 from ledgerwise.session import new_run_id, work_dir
-from ledgerwise.sources.snapshots import list_snapshots, read_table_snapshot, snapshot_path, write_snapshot
+from ledgerwise.sources.keyed_log import append_batch, compact, read_current, recorded_batches
+from ledgerwise.sources.snapshots import write_snapshot
 from ledgerwise.sources.tables import SCHEMAS, TABLE_NAMES, schema_problems, table_path, tables_of
 
 INVOICE_LINE_COLUMNS = ("invoice_line_id bigint, invoice_id bigint, stock_item_id bigint, description string, "
@@ -181,28 +183,34 @@ def merge_latest(target: DataFrame, changes: DataFrame) -> DataFrame:
     A stored row is replaced only by a later ``last_edited_when``; equal
     versions are copies, so exact repeats change nothing.
     """
-    return conform(current_lines(target.unionByName(changes)), INVOICE_LINE_COLUMNS)
+    return conform(current_lines(target.unionByName(changes.select(*target.columns))), INVOICE_LINE_COLUMNS)
 
 
 def upsert_invoice_lines_incremental(spark: SparkSession, source, target_dir: str | None = None,
-                                     batches_per_commit: int = 30, max_commits: int | None = None) -> DataFrame:
+                                     batches_per_commit: int = 30, max_commits: int | None = None,
+                                     compact_every: int = 10) -> DataFrame:
     """Merge invoice line changes into a keyed target, one UTC day of ``last_edited_when`` per batch.
 
-    Batches are taken oldest first.  Each commit merges the next
-    ``batches_per_commit`` pending days and writes the target as a snapshot
-    named after its last day, which is the durable record of merged batches.
-    A stopped run (or ``max_commits``) resumes after the last complete
-    snapshot; re-merging a batch changes nothing.  Returns the target.
+    Batches are taken oldest first.  Each commit takes the next
+    ``batches_per_commit`` pending days and appends their latest line versions
+    to the target's keyed log under the number of its last day
+    (``yyyymmdd``), which is the durable record of merged batches.  Every
+    ``compact_every`` commits the log is folded into a base with one row per
+    line, so a commit costs work in proportion to its batches, not to the
+    target.  A stopped run (or ``max_commits``) resumes after the last
+    recorded day; re-merging a batch changes nothing.  Returns the target.
     """
     t = tables_of(spark, source)
     target_dir = target_dir or work_dir(spark, "invoice_line_upserts")
     lines = conform(t.invoice_lines, INVOICE_LINE_COLUMNS)
+    empty = spark.createDataFrame([], lines.schema)
+    latest = partial(merge_latest, empty)
     # One row per calendar day that has changes: bounded by the calendar.
     days = [r[0] for r in lines.select(utc_day(F.col(VERSION)).alias("d")).distinct().orderBy("d").collect()]
 
-    done = list_snapshots(spark, target_dir)
-    last_done = date.fromisoformat(done[-1][:10]) if done else None
-    pending = [d for d in days if last_done is None or d > last_done]
+    recorded = recorded_batches(spark, target_dir)
+    last_done = recorded[-1] if recorded else None
+    pending = [d for d in days if last_done is None or _day_number(d) > last_done]
     commits = 0
     while pending and (max_commits is None or commits < max_commits):
         batch_days, pending = pending[:batches_per_commit], pending[batches_per_commit:]
@@ -210,16 +218,17 @@ def upsert_invoice_lines_incremental(spark: SparkSession, source, target_dir: st
         lo = datetime.combine(batch_days[0], time.min, tzinfo=timezone.utc)
         hi = datetime.combine(batch_days[-1] + timedelta(days=1), time.min, tzinfo=timezone.utc)
         changes = lines.where((F.col(VERSION) >= F.lit(lo)) & (F.col(VERSION) < F.lit(hi)))
-        target = read_table_snapshot(spark, target_dir) if done else spark.createDataFrame([], lines.schema)
-        version = f"{batch_days[-1].isoformat()}-{new_run_id()}"
-        write_snapshot(merge_latest(target, changes), target_dir, version)
-        done.append(version)
+        batch_id = _day_number(batch_days[-1])
+        append_batch(spark, target_dir, batch_id, latest(changes))
         commits += 1
-    if not done:
-        return spark.createDataFrame([], lines.schema)
-    return conform(spark.read.parquet(snapshot_path(target_dir, done[-1])), INVOICE_LINE_COLUMNS)
+        if commits % compact_every == 0:
+            compact(spark, target_dir, batch_id, latest, empty)
+    return read_current(spark, target_dir, latest, empty)
 
 
+def _day_number(day: date) -> int:
+    return day.year * 10000 + day.month * 100 + day.day
+
 # DuckDB SQL stating each job's returned rows; the tests compare the jobs with it.
 LOAD_SALES_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_read, "

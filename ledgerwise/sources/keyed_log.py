@@ -29,6 +29,11 @@ def _entries(spark: SparkSession, table_dir: str) -> list[tuple[str, int, str]]:
     return out
 
 
+def recorded_batches(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch ids already in the table (appended, or folded into a base), ascending."""
+    return sorted({b for _, b, _ in _entries(spark, table_dir)})
+
+
 def has_batch(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
     return any(kind == "delta" and b == batch_id for kind, b, _ in _entries(spark, table_dir))
 

@@ -60,10 +60,12 @@ def test_upsert_restarts_without_loss_or_doubles(spark):
     base = data_dir("odd")
     target = os.path.join(tempfile.mkdtemp(prefix="lw-up-"), "lines")
     expected = duck_connection(base).execute(datajobs.CURRENT_INVOICE_LINES_SQL).fetchall()
-    partial = datajobs.upsert_invoice_lines_incremental(spark, base, target, batches_per_commit=200, max_commits=2)
+    partial = datajobs.upsert_invoice_lines_incremental(spark, base, target, batches_per_commit=200, max_commits=2,
+                                                         compact_every=2)
     assert partial.count() < len(expected)
-    assert len(list_snapshots(spark, target)) == 2
-    final = datajobs.upsert_invoice_lines_incremental(spark, base, target, batches_per_commit=200)
+    assert len(list_snapshots(spark, target)) == 3
+    final = datajobs.upsert_invoice_lines_incremental(spark, base, target, batches_per_commit=200,
+                                                       compact_every=3)
     assert_same_rows(final.collect(), expected)
     again = datajobs.upsert_invoice_lines_incremental(spark, base, target, batches_per_commit=200)
     assert_same_rows(again.collect(), expected)
