@@ -1,4 +1,4 @@
-"""Streaming jobs over the sales tables.
+"""Streaming jobs over the sales tables (daily running sales live in ``daily_sales``).
 
 Each job takes ``(spark, source_dir)``; ``work`` is a folder holding its
 checkpoint and output table (a fresh folder of the session's work root by
@@ -8,7 +8,7 @@ available input is consumed and returns the output table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from ledgerwise.plans.periods import DAILY_RUNNING_SALES_SQL, WEEKLY_DRY_ITEMS_S
 from ledgerwise.plans.measures import current_lines
 from ledgerwise.session import work_dir
 from ledgerwise.sources.keyed_log import append_batch, compact, read_current
+from ledgerwise.streaming.daily_sales import stream_daily_running_sales
 from ledgerwise.streaming.streams import (
     batch_done,
     current_or_empty,
@@ -32,6 +33,15 @@ from ledgerwise.streaming.streams import (
 )
 
 
+__all__ = [
+    "stream_invoice_line_upserts",
+    "stream_daily_running_sales",
+    "stream_latest_invoice_per_customer",
+    "stream_weekly_dry_items",
+    "stream_customer_running_transactions",
+]
+
+
 def _folders(spark: SparkSession, name: str, work: str | None) -> tuple[str, str]:
     work = work or work_dir(spark, name)
     return f"{work}/checkpoint", f"{work}/output"
@@ -67,63 +77,6 @@ def stream_invoice_line_upserts(spark: SparkSession, source_dir: str, work: str
     return read_current(spark, output, _latest_lines, empty)
 
 
-_LINE_STATE = "invoice_line_id bigint, invoice_id bigint, extended_price decimal(18,2), last_edited_when timestamp"
-_INVOICE_STATE = "invoice_id bigint, invoice_date date, last_edited_when timestamp"
-_DAILY = "invoice_date date, day_sales decimal(38,2), running_total decimal(38,2)"
-
-
-def _latest_by(key: str, fields: list[str]):
-    def merge(df: DataFrame) -> DataFrame:
-        latest = df.groupBy(key).agg(F.max_by(F.struct(*fields), "last_edited_when").alias("r"))
-        return latest.select(key, "r.*")
-    return merge
-
-
-def stream_daily_running_sales(spark: SparkSession, source_dir: str, work: str | None = None,
-                               max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
-    """Keep revenue per invoice day and its running total while invoices and lines stream in.
-
-    Both streams feed one query.  Each batch appends its line and invoice
-    versions to two keyed logs, so a line may arrive before or long after its
-    invoice and a correction replaces the earlier version.  The day table
-    (one row per day, bounded by the calendar) is then recomputed from the
-    current lines and invoices and written as the batch's snapshot.
-    """
-    checkpoint, output = _folders(spark, "stream_daily_running_sales", work)
-    lines_dir, invoices_dir = output + "_lines", output + "_invoices"
-    line_merge = _latest_by("invoice_line_id", ["invoice_id", "extended_price", "last_edited_when"])
-    invoice_merge = _latest_by("invoice_id", ["invoice_date", "last_edited_when"])
-    no_lines = spark.createDataFrame([], _schema(_LINE_STATE))
-    no_invoices = spark.createDataFrame([], _schema(_INVOICE_STATE))
-    lines = table_stream(spark, source_dir, "invoice_lines", max_files_per_trigger).select(
-        F.lit("line").alias("kind"), "invoice_line_id", "invoice_id", "extended_price",
-        F.lit(None).cast("date").alias("invoice_date"), "last_edited_when")
-    invoices = table_stream(spark, source_dir, "invoices", max_files_per_trigger).select(
-        F.lit("invoice").alias("kind"), F.lit(None).cast("bigint").alias("invoice_line_id"), "invoice_id",
-        F.lit(None).cast("decimal(18,2)").alias("extended_price"), "invoice_date", "last_edited_when")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        if batch_done(spark, output, batch_id):
-            return
-        append_batch(spark, lines_dir, batch_id, line_merge(conform(batch.where(F.col("kind") == "line"),
-                                                                    _LINE_STATE)))
-        append_batch(spark, invoices_dir, batch_id, invoice_merge(conform(batch.where(F.col("kind") == "invoice"),
-                                                                          _INVOICE_STATE)))
-        if (batch_id + 1) % compact_every == 0:
-            compact(spark, lines_dir, batch_id, line_merge, no_lines)
-            compact(spark, invoices_dir, batch_id, invoice_merge, no_invoices)
-        cur = read_current(spark, lines_dir, line_merge, no_lines).groupBy("invoice_id").agg(
-            F.sum("extended_price").alias("s"))
-        dated = cur.join(read_current(spark, invoices_dir, invoice_merge, no_invoices), "invoice_id")
-        daily = dated.groupBy("invoice_date").agg(F.sum("s").alias("day_sales"))
-        daily = daily.withColumn("running_total", F.sum("day_sales").over(
-            Window.orderBy("invoice_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        write_batch_snapshot(spark, output, batch_id, conform(daily, _DAILY))
-
-    run_to_end(update, lines.unionByName(invoices), checkpoint)
-    return conform(current_or_empty(spark, output, _schema(_DAILY)), _DAILY)
-
-
 _LATEST = "customer_id bigint, invoice_id bigint, invoice_date date"
 
 
