@@ -1,81 +1,62 @@
-"""Daily running sales kept incrementally with keyed streaming state.
-
-Two chained queries, each with a small per-key state in Spark's state store:
-
-1. **Line versions** (keyed by ``invoice_line_id``): keeps the current
-   version of each line and, when a later version arrives, emits a
-   retraction of the old (invoice, amount) and an addition of the new one.
-   The events go to an append-only Parquet sink, which is exactly-once.
-2. **Invoice revenue** (keyed by ``invoice_id``): reads those events and the
-   invoices, keeps each invoice's date, revenue and line count, and emits
-   its before and after.  Each batch turns them into per-day changes applied
-   to the day table, which is bounded by the calendar.
-
-A batch therefore costs work in proportion to its own rows and the days it
-touches, whatever the size of the tables.  Amounts are kept in cents so the
-state sums are exact.
+"""Daily running sales kept incrementally from streams of invoices and invoice lines.
+
+Each micro-batch is applied as deltas, with Spark joins only:
+
+1. The batch's latest line versions meet the stored versions of the same
+   lines (the line log is filtered to the batch's keys before it is merged).
+   Versions that win replace the stored ones: a retraction of the old
+   (invoice, amount) and an addition of the new one.
+2. Those changes, summed per invoice, and the batch's invoice rows meet the
+   stored state of the same invoices (date, revenue, line count).  Each
+   touched invoice yields its before and after.
+3. The befores and afters, summed per day, are applied to the day table,
+   which is bounded by the calendar, and the running total is recomputed
+   over it.
+
+The line and invoice states are keyed logs (``sources.keyed_log``): a batch
+appends only its changed keys, and every ``compact_every`` batches the log is
+folded into a base.  A batch therefore shuffles and writes in proportion to
+its own rows; reading the stored versions of its keys is a filtered scan.
+Amounts are kept in cents so that every sum is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerwise.functions.schema import conform
-from ledgerwise.session import new_run_id
+from ledgerwise.session import new_run_id, work_dir
+from ledgerwise.sources.keyed_log import append_batch, compact, read_current
 from ledgerwise.sources.snapshots import list_snapshots, snapshot_path, write_snapshot
-from ledgerwise.streaming.streams import batch_done, table_stream, write_batch_snapshot
-
-LINE_STATE = "ts long, invoice_id long, cents long"
-LINE_EVENTS = "invoice_id long, cents long, lines int"
-INVOICE_STATE = "day int, invoice_ts long, cents long, lines int"
-INVOICE_CHANGES = ("invoice_id long, old_day int, old_cents long, old_lines int, "
-                   "new_day int, new_cents long, new_lines int")
-DAY_STATE = "day int, cents long, lines long"
+from ledgerwise.streaming.streams import batch_done, run_to_end, table_stream, write_batch_snapshot
+
+LINE_STATE = "invoice_line_id bigint, invoice_id bigint, cents bigint, ts bigint"
+INVOICE_STATE = "invoice_id bigint, day int, invoice_ts bigint, cents bigint, lines bigint"
+DAY_STATE = "day int, cents bigint, lines bigint"
 DAILY = "invoice_date date, day_sales decimal(38,2), running_total decimal(38,2)"
 
 
-def line_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per line: emit a retraction and an addition when a later version arrives."""
-    rows = pd.concat(list(batches))
-    newest = rows.loc[rows["ts"].idxmax()]
-    if state.exists:
-        old_ts, old_invoice, old_cents = state.get
-        if int(newest["ts"]) <= old_ts:
-            return
-        events = [(old_invoice, -old_cents, -1)]
-    else:
-        events = []
-    events.append((int(newest["invoice_id"]), int(newest["cents"]), 1))
-    state.update((int(newest["ts"]), int(newest["invoice_id"]), int(newest["cents"])))
-    yield pd.DataFrame(events, columns=["invoice_id", "cents", "lines"])
-
-
-def invoice_revenue(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per invoice: apply line events and the invoice row; emit the before and after."""
-    day, invoice_ts, cents, lines = state.get if state.exists else (None, None, 0, 0)
-    before = (day, cents, lines)
-    rows = pd.concat(list(batches))
-    events = rows[rows["kind"] == "line"]
-    cents += int(events["cents"].sum())
-    lines += int(events["lines"].sum())
-    invoices = rows[rows["kind"] == "invoice"]
-    if len(invoices):
-        latest = invoices.loc[invoices["ts"].idxmax()]
-        if invoice_ts is None or int(latest["ts"]) > invoice_ts:
-            day, invoice_ts = int(latest["day"]), int(latest["ts"])
-    state.update((day, invoice_ts, cents, lines))
-    if (day, cents, lines) != before:
-        yield pd.DataFrame([(key[0], *before, day, cents, lines)],
-                           columns=["invoice_id", "old_day", "old_cents", "old_lines", "new_day", "new_cents",
-                                    "new_lines"]).astype({"old_day": "Int32", "new_day": "Int32"})
-
-
-def _previous_day_state(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame:
+def _latest_line(df: DataFrame) -> DataFrame:
+    latest = df.groupBy("invoice_line_id").agg(
+        F.max_by("invoice_id", "ts").alias("invoice_id"), F.max_by("cents", "ts").alias("cents"),
+        F.max("ts").alias("ts"))
+    return conform(latest, LINE_STATE)
+
+
+def _latest_invoice_state(df: DataFrame) -> DataFrame:
+    """Merge of the invoice log: the row of the latest batch per invoice."""
+    latest = df.groupBy("invoice_id").agg(*[F.max_by(c, "__batch").alias(c) for c in
+                                            ("day", "invoice_ts", "cents", "lines")], F.max("__batch").alias("__batch"))
+    return latest
+
+
+def _stored(spark: SparkSession, table_dir: str, keys: DataFrame, key: str, merge, empty: DataFrame) -> DataFrame:
+    """Stored rows of ``keys`` only: the log is filtered before it is merged."""
+    return read_current(spark, table_dir, lambda log: merge(log.join(keys, key, "left_semi")), empty)
+
+
+def _day_state_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame:
     earlier = [v for v in list_snapshots(spark, table_dir) if int(v[:12]) < batch_id]
     if not earlier:
         return spark.createDataFrame([], DAY_STATE)
@@ -83,52 +64,35 @@ def _previous_day_state(spark: SparkSession, table_dir: str, batch_id: int) -> D
 
 
 def stream_daily_running_sales(spark: SparkSession, source_dir: str, work: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, compact_every: int = 20) -> DataFrame:
     """Keep revenue per invoice day and its running total while invoices and lines stream in.
 
     A line may arrive before or long after its invoice, and a correction
     replaces its earlier version (even if it moves the line to another
     invoice).  No row is dropped for lateness.  Returns the day table after
     the available input is consumed; rerunning with the same ``work`` folder
-    resumes from the checkpoints.
+    resumes from the checkpoint.
     """
-    from ledgerwise.session import work_dir
-
     work = work or work_dir(spark, "stream_daily_running_sales")
-    events_dir, day_dir, output = f"{work}/line_events", f"{work}/days", f"{work}/output"
+    lines_dir, invoices_dir = f"{work}/lines", f"{work}/invoices"
+    day_dir, output = f"{work}/days", f"{work}/output"
+    no_lines = spark.createDataFrame([], LINE_STATE)
+    no_invoices = spark.createDataFrame([], INVOICE_STATE + ", __batch bigint")
 
     lines = table_stream(spark, source_dir, "invoice_lines", max_files_per_trigger).select(
-        "invoice_line_id", "invoice_id", (F.col("extended_price") * 100).cast("long").alias("cents"),
+        F.lit("line").alias("kind"), "invoice_line_id", "invoice_id",
+        (F.col("extended_price") * 100).cast("long").alias("cents"), F.lit(None).cast("int").alias("day"),
         F.unix_micros("last_edited_when").alias("ts"))
-    line_events = lines.groupBy("invoice_line_id").applyInPandasWithState(
-        line_versions, LINE_EVENTS, LINE_STATE, "append", GroupStateTimeout.NoTimeout)
-    (line_events.writeStream.format("parquet").outputMode("append")
-     .option("path", events_dir).option("checkpointLocation", f"{work}/checkpoint_lines")
-     .trigger(availableNow=True).start().awaitTermination())
-
-    events = spark.readStream.schema(LINE_EVENTS).parquet(events_dir).select(
-        F.lit("line").alias("kind"), "invoice_id", "cents", "lines",
-        F.lit(None).cast("int").alias("day"), F.lit(None).cast("long").alias("ts"))
     invoices = table_stream(spark, source_dir, "invoices", max_files_per_trigger).select(
-        F.lit("invoice").alias("kind"), "invoice_id", F.lit(None).cast("long").alias("cents"),
-        F.lit(None).cast("int").alias("lines"), F.unix_date("invoice_date").alias("day"),
+        F.lit("invoice").alias("kind"), F.lit(None).cast("bigint").alias("invoice_line_id"), "invoice_id",
+        F.lit(None).cast("long").alias("cents"), F.unix_date("invoice_date").alias("day"),
         F.unix_micros("last_edited_when").alias("ts"))
-    changes = events.unionByName(invoices).groupBy("invoice_id").applyInPandasWithState(
-        invoice_revenue, INVOICE_CHANGES, INVOICE_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_done(spark, output, batch_id):
             return
         if not batch_done(spark, day_dir, batch_id):
-            removed = batch.where(F.col("old_day").isNotNull()).select(
-                F.col("old_day").alias("day"), (-F.col("old_cents")).alias("cents"),
-                (-F.col("old_lines")).cast("long").alias("lines"))
-            added = batch.where(F.col("new_day").isNotNull()).select(
-                F.col("new_day").alias("day"), F.col("new_cents").alias("cents"),
-                F.col("new_lines").cast("long").alias("lines"))
-            merged = _previous_day_state(spark, day_dir, batch_id).unionByName(removed).unionByName(added)
-            days = merged.groupBy("day").agg(F.sum("cents").alias("cents"), F.sum("lines").alias("lines"))
-            write_snapshot(days.where(F.col("lines") != 0), day_dir, f"{batch_id:012d}-{new_run_id()}")
+            _apply_batch(spark, batch, batch_id)
         days = spark.read.parquet(snapshot_path(day_dir, [v for v in list_snapshots(spark, day_dir)
                                                          if int(v[:12]) == batch_id][-1]))
         # One row per day: bounded by the calendar.
@@ -139,9 +103,61 @@ def stream_daily_running_sales(spark: SparkSession, source_dir: str, work: str |
             Window.orderBy("invoice_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         write_batch_snapshot(spark, output, batch_id, conform(daily, DAILY))
 
-    (changes.writeStream.outputMode("update").foreachBatch(apply)
-     .option("checkpointLocation", f"{work}/checkpoint_invoices").trigger(availableNow=True).start()
-     .awaitTermination())
+    def _apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            new_lines = _latest_line(batch.where(F.col("kind") == "line"))
+            old_lines = _stored(spark, lines_dir, new_lines.select("invoice_line_id"), "invoice_line_id",
+                                _latest_line, no_lines)
+            winners = (new_lines.alias("n").join(old_lines.alias("o"), "invoice_line_id", "left")
+                       .where(F.col("o.ts").isNull() | (F.col("n.ts") > F.col("o.ts")))
+                       .select("invoice_line_id", F.col("n.invoice_id").alias("invoice_id"),
+                               F.col("n.cents").alias("cents"), F.col("n.ts").alias("ts"),
+                               F.col("o.invoice_id").alias("old_invoice_id"), F.col("o.cents").alias("old_cents"),
+                               F.col("o.ts").alias("old_ts"))
+                       .persist())
+            line_changes = winners.select("invoice_id", "cents", F.lit(1).cast("long").alias("lines")).unionByName(
+                winners.where(F.col("old_ts").isNotNull()).select(
+                    F.col("old_invoice_id").alias("invoice_id"), (-F.col("old_cents")).alias("cents"),
+                    F.lit(-1).cast("long").alias("lines")))
+            per_invoice = line_changes.groupBy("invoice_id").agg(F.sum("cents").alias("d_cents"),
+                                                                 F.sum("lines").alias("d_lines"))
+            new_invoices = batch.where(F.col("kind") == "invoice").groupBy("invoice_id").agg(
+                F.max_by("day", "ts").alias("new_day"), F.max("ts").alias("new_ts"))
+            touched = per_invoice.select("invoice_id").unionByName(new_invoices.select("invoice_id")).distinct()
+            old_inv = _stored(spark, invoices_dir, touched, "invoice_id", _latest_invoice_state, no_invoices)
+            merged = (touched.join(old_inv, "invoice_id", "left").join(per_invoice, "invoice_id", "left")
+                      .join(new_invoices, "invoice_id", "left"))
+            take_new = F.col("new_ts").isNotNull() & (F.col("invoice_ts").isNull() | (F.col("new_ts") > F.col("invoice_ts")))
+            after = merged.select(
+                "invoice_id",
+                F.col("day").alias("old_day"), F.coalesce("cents", F.lit(0)).alias("old_cents"),
+                F.coalesce("lines", F.lit(0)).alias("old_lines"),
+                F.when(take_new, F.col("new_day")).otherwise(F.col("day")).alias("day"),
+                F.when(take_new, F.col("new_ts")).otherwise(F.col("invoice_ts")).alias("invoice_ts"),
+                (F.coalesce("cents", F.lit(0)) + F.coalesce("d_cents", F.lit(0))).alias("cents"),
+                (F.coalesce("lines", F.lit(0)) + F.coalesce("d_lines", F.lit(0))).alias("lines")).persist()
+            try:
+                append_batch(spark, lines_dir, batch_id, conform(winners, LINE_STATE))
+                append_batch(spark, invoices_dir, batch_id, conform(after, INVOICE_STATE).withColumn(
+                    "__batch", F.lit(batch_id).cast("bigint")))
+                day_changes = after.where(F.col("old_day").isNotNull()).select(
+                    F.col("old_day").alias("day"), (-F.col("old_cents")).alias("cents"),
+                    (-F.col("old_lines")).alias("lines")).unionByName(
+                    after.where(F.col("day").isNotNull()).select("day", "cents", "lines"))
+                days = _day_state_before(spark, day_dir, batch_id).unionByName(conform(day_changes, DAY_STATE))
+                days = days.groupBy("day").agg(F.sum("cents").alias("cents"), F.sum("lines").alias("lines"))
+                write_snapshot(days.where(F.col("lines") != 0), day_dir, f"{batch_id:012d}-{new_run_id()}")
+            finally:
+                after.unpersist()
+                winners.unpersist()
+            if (batch_id + 1) % compact_every == 0:
+                compact(spark, lines_dir, batch_id, _latest_line, no_lines)
+                compact(spark, invoices_dir, batch_id, _latest_invoice_state, no_invoices)
+        finally:
+            batch.unpersist()
+
+    run_to_end(apply, lines.unionByName(invoices), f"{work}/checkpoint")
     versions = list_snapshots(spark, output)
     if not versions:
         return spark.createDataFrame([], DAILY)

@@ -62,3 +62,4 @@ def test_stream_resumes_after_stop(spark, name, fn, sql, tables):
         out = fn(spark, src, work=work, max_files_per_trigger=1, **extra)
     result = duck_connection(data_dir("odd")).execute(sql)
     assert_same_rows(out.collect(), result.fetchall())
+
