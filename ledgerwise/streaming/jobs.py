@@ -152,23 +152,32 @@ def stream_customer_running_transactions(spark: SparkSession, source_dir: str, w
                                          compact_every: int = 20) -> DataFrame:
     """Keep each transaction's cumulative customer amount as transactions stream in.
 
-    A late transaction changes the totals after it, so each batch recomputes
-    the running totals of only the customers it touches (with the
-    distributed ordered scan) and appends those rows to the output log; the
-    output keeps, per transaction, the row of the latest batch.
+    A late transaction changes the totals after it, so each batch recomputes,
+    per customer it touches, only the transactions from its earliest new
+    one onwards.  The ordered scan runs over that suffix and adds the sum of
+    the earlier transactions; the rows are appended to the output log, which
+    keeps per transaction the row of the latest batch.  When new
+    transactions arrive in date order the suffix is just the batch.
     """
     checkpoint, output = _folders(spark, "stream_customer_running_transactions", work)
     tx_dir = output + "_transactions"
     no_tx = spark.createDataFrame([], _schema(_TX))
     no_output = spark.createDataFrame([], _schema(_RUNNING_TX + ", __batch bigint"))
+    position = F.struct("transaction_date", "customer_transaction_id")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = conform(batch, _TX)
-        append_batch(spark, tx_dir, batch_id, _latest_transactions(new))
-        touched = new.select("customer_id").distinct()
-        affected = read_current(spark, tx_dir, _latest_transactions, no_tx).join(touched, "customer_id", "left_semi")
-        recomputed = ordered_scan(affected, [F.col("transaction_date"), F.col("customer_transaction_id")],
-                                  ["customer_id"], running_sums={"total_spent": F.col("transaction_amount")})
+        new = _latest_transactions(conform(batch, _TX))
+        append_batch(spark, tx_dir, batch_id, new)
+        earliest = new.groupBy("customer_id").agg(F.min(position).alias("__from"))
+        stored = read_current(spark, tx_dir, lambda log: _latest_transactions(
+            log.join(earliest.select("customer_id"), "customer_id", "left_semi")), no_tx).join(earliest, "customer_id")
+        offsets = stored.where(position < F.col("__from")).groupBy("customer_id").agg(
+            F.sum("transaction_amount").alias("__before"))
+        suffix = stored.where(position >= F.col("__from")).drop("__from")
+        recomputed = ordered_scan(suffix, [F.col("transaction_date"), F.col("customer_transaction_id")],
+                                  ["customer_id"], running_sums={"__since": F.col("transaction_amount")})
+        recomputed = recomputed.join(offsets, "customer_id", "left").withColumn(
+            "total_spent", F.col("__since") + F.coalesce(F.col("__before"), F.lit(0)))
         append_batch(spark, output, batch_id,
                      conform(recomputed, _RUNNING_TX).withColumn("__batch", F.lit(batch_id).cast("bigint")))
         if (batch_id + 1) % compact_every == 0:
