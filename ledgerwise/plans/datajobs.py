@@ -239,7 +239,7 @@ LOAD_SALES_TABLES_SQL = "\nUNION ALL\n".join(
 
 CURRENT_INVOICE_LINES_SQL = "WITH " + CURRENT_LINES_SQL + """
 SELECT invoice_line_id, invoice_id, stock_item_id, description, quantity, unit_price, extended_price,
-       line_profit, last_edited_when
+       line_profit, timezone('UTC', last_edited_when) AS last_edited_when
 FROM cur"""
 
 UPSERT_INVOICE_LINES_INCREMENTAL_SQL = CURRENT_INVOICE_LINES_SQL
