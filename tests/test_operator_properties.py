@@ -77,3 +77,17 @@ def test_ntile_equals_native_ntile(spark, rows, ranges, k):
     got = ntile(df, k, [F.col("k").desc(), F.col("id")], out="t", num_ranges=ranges)
     want = df.select("*", F.ntile(k).over(Window.orderBy(F.col("k").desc(), F.col("id"))).alias("t"))
     assert _same(got.select(*want.columns), want)
+
+
+def test_hot_segment_is_split_over_ranges(spark):
+    # 90% of the rows share one segment; ranging on (segment, order key) spreads it.
+    df = spark.range(0, 20000).select(F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(F.lit(99))
+                                      .alias("seg"), F.col("id"), (F.col("id") % 13).alias("v"))
+    ranged = df.repartitionByRange(8, F.col("seg").asc_nulls_first(), F.col("id"))
+    hot_ranges = ranged.where(F.col("seg") == 99).select(F.spark_partition_id()).distinct().count()
+    assert hot_ranges >= 6
+    got = ordered_scan(df, [F.col("id")], ["seg"], running_sums={"rs": F.col("v")}, num_ranges=8)
+    w = Window.partitionBy("seg").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("*", F.sum("v").over(w).alias("rs"))
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert got.count() == want.count()
