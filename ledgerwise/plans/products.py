@@ -44,15 +44,15 @@ def top3_priced_items(spark: SparkSession, source, k: int = 3) -> DataFrame:
 def monthly_item_dense_rank(spark: SparkSession, source) -> DataFrame:
     """Units per ``yyyy-MM`` month and item name, dense-ranked within the month, highest first.
 
-    Lines are summed per (invoice, item) before the invoice join and per
-    (month, item) before the item join; items sharing a name then merge.
+    Lines meet their invoice's date first; summing per (month, item) then
+    combines map-side, so the item join and the name regrouping see one row
+    per month and item.  Items sharing a name merge.
     """
     t = tables_of(spark, source)
     cur = current_lines(t.invoice_lines, ["invoice_id", "stock_item_id", "quantity", VERSION])
-    per_invoice = cur.groupBy("invoice_id", "stock_item_id").agg(F.sum("quantity").alias("q"))
-    dated = per_invoice.join(t.invoices.select("invoice_id", "invoice_date"), "invoice_id")
+    dated = cur.join(t.invoices.select("invoice_id", "invoice_date"), "invoice_id")
     per_item = dated.groupBy(year_month_label("invoice_date").alias("month"), "stock_item_id").agg(
-        F.sum("q").alias("q"))
+        F.sum("quantity").alias("q"))
     named = per_item.join(t.stock_items.select("stock_item_id", "stock_item_name"), "stock_item_id")
     sold = named.groupBy("month", "stock_item_name").agg(F.sum("q").cast("bigint").alias("sold"))
     # A month's window holds one row per item name, so its size is bounded by
@@ -225,10 +225,10 @@ def item_monthly_units_yoy(spark: SparkSession, source) -> DataFrame:
     """
     t = tables_of(spark, source)
     cur = current_lines(t.invoice_lines, ["invoice_id", "stock_item_id", "quantity", VERSION])
-    per_invoice = cur.groupBy("invoice_id", "stock_item_id").agg(F.sum("quantity").alias("q"))
-    dated = per_invoice.join(t.invoices.select("invoice_id", "invoice_date"), "invoice_id")
+    dated = cur.join(t.invoices.select("invoice_id", "invoice_date"), "invoice_id")
     monthly = dated.groupBy("stock_item_id", F.year("invoice_date").alias("sales_year"),
-                            F.month("invoice_date").alias("sales_month")).agg(F.sum("q").cast("bigint").alias("units"))
+                            F.month("invoice_date").alias("sales_month")).agg(
+        F.sum("quantity").cast("bigint").alias("units"))
     earlier = monthly.select("stock_item_id", (F.col("sales_year") + 1).alias("sales_year"), "sales_month",
                              F.col("units").alias("previous_year_units"))
     out = monthly.join(earlier, ["stock_item_id", "sales_year", "sales_month"], "left").withColumn(
