@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.numeric import exact_mean
@@ -181,23 +181,34 @@ def customer_invoice_spend_rank(spark: SparkSession, source) -> DataFrame:
     return ranked.withColumnsRenamed({"total_sales": "total_spent", "sales_rank": "spending_rank"})
 
 
-def customer_rank_page(spark: SparkSession, source, page: int = 1, page_size: int = 50) -> DataFrame:
+def customer_rank_page(spark: SparkSession, source, page: int = 1, page_size: int = 50,
+                       top_k_limit: int = 10_000) -> DataFrame:
     """One page of the customer revenue ranking.
 
     Rows are numbered by revenue descending, then ``customer_id``; the page
-    holds row numbers ``(page-1)*page_size+1 .. page*page_size``.  Both the
-    numbering and the rank are computed distributed, so any page of a ranking
-    of any size costs the same.
+    holds row numbers ``(page-1)*page_size+1 .. page*page_size``.  Every
+    customer with a larger total comes before the page, so while
+    ``page * page_size`` is at most ``top_k_limit`` a distributed top-k of that
+    many rows gives exact numbers and ranks.  Deeper pages number and rank
+    all customers with the distributed ordered scan, so any page of a ranking
+    of any size can be served.
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size must be at least 1")
     t = tables_of(spark, source)
-    numbered = number_rows(customer_revenue(t), [F.col("revenue").desc(), F.col("customer_id")],
-                           row_number="row_number")
-    # The rank of a revenue value is the row number of its first customer.
-    firsts = numbered.groupBy("revenue").agg(F.min("row_number").alias("sales_rank"))
-    numbered = numbered.join(firsts, "revenue")
     lo, hi = (page - 1) * page_size, page * page_size
+    order = [F.col("revenue").desc(), F.col("customer_id")]
+    if hi <= top_k_limit:
+        # At most ``top_k_limit`` rows reach these windows.
+        top = customer_revenue(t).orderBy(*order).limit(hi)
+        numbered = top.select(
+            "*", F.row_number().over(Window.orderBy(*order)).alias("row_number"),
+            F.rank().over(Window.orderBy(F.col("revenue").desc())).alias("sales_rank"))
+    else:
+        numbered = number_rows(customer_revenue(t), order, row_number="row_number")
+        # The rank of a revenue value is the row number of its first customer.
+        firsts = numbered.groupBy("revenue").agg(F.min("row_number").alias("sales_rank"))
+        numbered = numbered.join(firsts, "revenue")
     out = numbered.where((F.col("row_number") > lo) & (F.col("row_number") <= hi))
     return conform(out.withColumnRenamed("revenue", "total_sales"),
                    "customer_id bigint, customer_name string, total_sales decimal(38,2), sales_rank bigint, "
