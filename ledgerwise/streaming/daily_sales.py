@@ -128,7 +128,8 @@ def stream_daily_running_sales(spark: SparkSession, source_dir: str, work: str |
             old_inv = _stored(spark, invoices_dir, touched, "invoice_id", _latest_invoice_state, no_invoices)
             merged = (touched.join(old_inv, "invoice_id", "left").join(per_invoice, "invoice_id", "left")
                       .join(new_invoices, "invoice_id", "left"))
-            take_new = F.col("new_ts").isNotNull() & (F.col("invoice_ts").isNull() | (F.col("new_ts") > F.col("invoice_ts")))
+            take_new = F.col("new_ts").isNotNull() & (
+                F.col("invoice_ts").isNull() | (F.col("new_ts") > F.col("invoice_ts")))
             after = merged.select(
                 "invoice_id",
                 F.col("day").alias("old_day"), F.coalesce("cents", F.lit(0)).alias("old_cents"),
