@@ -175,7 +175,7 @@ def score_toxicity(docs: DataFrame, model: dict, text: str = "text") -> DataFram
             yield pa.RecordBatch.from_arrays([*batch.columns, result], [*batch.schema.names, "score"])
 
     kept = docs.drop("score")
-    return kept.mapInArrow(score, kept.schema.add("score", "double"))
+    return kept.mapInArrow(score, kept.select("*").schema.add("score", "double"))
 
 
 def held_out(key: str = "doc_id") -> Column:
