@@ -8,10 +8,11 @@ many segments and to index also every subset with one element left out; then a
 segment with one difference is found as well.  A cost model picks the scheme
 and the number of (mostly empty) subsets a set may leave out, by size band.
 
-Sets that share an index entry are compared exactly.  Not all pairs of an entry
+Sets that share an index entry are compared: by size, by a sketch that bounds
+their difference from below, and then exactly.  Not all pairs of an entry
 are: links are only needed until its sets are connected.  First every set is
-compared with one pivot per entry, then with others, and in the end only sets
-still apart are compared one by one.
+compared with one pivot per entry, then with another, and in the end the sets of
+an entry that are still apart are compared in tiles, which only let likely pairs out.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from ledgerwise.llm.components import connected_components
 BAND_GROWTH = 1.6
 #: What an expected empty subset costs, counted in index entries: all sets of its band meet there.
 EMPTY_COST = 1000
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
+TILE_SETS = 1000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -122,6 +124,51 @@ def index_entries(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[
     return np.concatenate([s for s, _ in out]), np.concatenate([e for _, e in out])
 
 
+def sketches(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A byte per bucket of each set: the sum of its elements' hashed bytes.
+
+    The number of buckets is a power of two near the set's size; adding up the
+    halves of a longer sketch gives the shorter one of the same set.
+    """
+    size = np.diff(first)
+    buckets = 1 << np.floor(np.log2(np.maximum(size, 1))).astype(np.int64)
+    offset = np.append(0, np.cumsum(buckets))
+    row = np.repeat(np.arange(len(size)), size)
+    mixed = mix64(hashes ^ GOLDEN)
+    slot = offset[row] + ((mixed >> np.uint64(8)).astype(np.int64) & (buckets[row] - 1))
+    sums = np.bincount(slot, (mixed & np.uint64(255)).astype(np.float64), offset[-1]).astype(np.int64).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offset.astype(np.int32)), pa.py_buffer(sums)])
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the elements that only one of two sets has: each unequal bucket holds one at least."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    size = min(len(x), len(y))
+    return int(np.count_nonzero(x.reshape(-1, size).sum(0, dtype=np.uint8) != y.reshape(-1, size).sum(0, dtype=np.uint8)))
+
+
+def close_pairs(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs between two tiles of an entry's sets that may be similar and are not connected yet."""
+    node, root, n, tile = (np.asarray(table.column(c)) for c in ("node", "root", "n", "tile"))
+    whole = [np.frombuffer(s, np.uint8) for s in table.column("sketch").to_pylist()]
+    width = np.array([len(s) for s in whole])
+    other = tile == table.column("j")[0].as_py()
+    found: list[tuple[int, int]] = []
+    for buckets in np.unique(width):  # all sketches of at least this width, folded to it
+        rows = np.flatnonzero(width >= buckets)
+        folded = np.stack([whole[r].reshape(-1, buckets).sum(0, dtype=np.uint8) for r in rows])
+        for i in np.flatnonzero(width == buckets):
+            mates = other[rows] != other[i] if not other.all() else np.ones(len(rows), bool)
+            mates &= (root[rows] != root[i]) & ((width[rows] > buckets) | (node[rows] > node[i]))
+            mates &= 100 * np.minimum(n[rows], n[i]) >= percent * np.maximum(n[rows], n[i])
+            at = np.flatnonzero(mates)
+            apart = np.count_nonzero(folded[at] != whole[i], axis=1)
+            at = at[(100 + percent) * apart <= (100 - percent) * (n[rows[at]] + n[i])]
+            found += [(i, r) for r in rows[at]]
+    a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"a": node[a], "b": node[b]})
+
+
 def similar(a: pa.Array, b: pa.Array, words: int, percent: int) -> np.ndarray:
     """Whether the shingle sets of each pair of texts reach the similarity."""
     (x, x_first), (y, y_first) = shingle_sets(a, words), shingle_sets(b, words)
@@ -153,19 +200,27 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
             offsets = np.searchsorted(owner[order], np.arange(len(size) + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(entries[order].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), pa.array(size, pa.int64()), pa.array(node, mask=size == 0), lists],
-                [key, "n_shingles", "node", "entries"])
+                [batch.column(key), pa.array(size, pa.int64()), pa.array(node, mask=size == 0), lists, sketches(hashes, first)],
+                [key, "n_shingles", "node", "entries", "sketch"])
 
-    schema = docs.select(key).schema.add("n_shingles", "long").add("node", "long").add("entries", ArrayType(LongType()))
+    schema = docs.select(key).schema.add("n_shingles", "long").add("node", "long").add(
+        "entries", ArrayType(LongType())).add("sketch", "binary")
     source = docs.select(key, text)
     sets = saved(source.mapInArrow(index, schema), "shingle-sets")
     keys = saved(sets.filter("node is not null").groupBy("node").agg(
-        F.min(key).alias("_key"), F.first("n_shingles").alias("n")), "distinct-sets")
+        F.min(key).alias("_key"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "distinct-sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that are similar; sizes are compared before any text is fetched."""
-        sized = pairs.join(keys.toDF("a", "key_a", "n_a"), "a").join(keys.toDF("b", "key_b", "n_b"), "b")
-        sized = saved(sized.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")), "pairs")
+        """The pairs (a, b) that are similar; sizes and sketches are compared before any text is fetched."""
+        def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                good = [(100 + percent) * least_difference(x, y) <= (100 - percent) * (n + m) for x, y, n, m in
+                        zip(*(batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "n_a", "n_b")))]
+                yield batch.select(["a", "b", "key_a", "key_b"]).filter(pa.array(good, pa.bool_()))
+
+        sized = pairs.join(keys.toDF("a", "key_a", "n_a", "sketch_a"), "a").join(keys.toDF("b", "key_b", "n_b", "sketch_b"), "b")
+        sized = sized.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        sized = saved(sized.mapInArrow(close, sized.select("a", "b", "key_a", "key_b").schema), "pairs")
         wanted = sized.select(F.col("key_a").alias(key)).union(sized.select("key_b")).distinct()
         texts = saved(source.join(wanted, key, "left_semi").dropDuplicates([key]), "pair-texts")
 
@@ -196,13 +251,18 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         members = apart(members)
         if members.isEmpty():
             break
-        others = members.toDF("entry", "b", "root_b")
         if turn < PIVOT_ROUNDS:
+            others = members.toDF("entry", "b", "root_b")
             pick = F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("p")
             pivots = saved(members.groupBy("entry").agg(pick).select("entry", F.col("p.node").alias("a"), F.col("p.root").alias("root_a")), "pivots")
             pairs = others.join(pivots, "entry").filter("root_a != root_b")
         else:
-            pairs = others.join(members.toDF("entry", "a", "root_a"), "entry").filter("root_a < root_b")
+            tiles = saved(members.groupBy("entry").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("tiles")), "tiles")
+            placed = members.join(tiles, "entry").join(keys.select("node", "n", "sketch"), "node").withColumn(
+                "tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+            paired = placed.withColumn("u", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+                "entry", F.least("tile", "u").alias("i"), F.greatest("tile", "u").alias("j"), "tile", "node", "root", "n", "sketch")
+            pairs = paired.groupBy("entry", "i", "j").applyInArrow(lambda t: close_pairs(t, percent), "a long, b long")
         found = verified(pairs.select("a", "b").distinct())
         links = links.unionByName(found)
         roots = connected_components(links)
