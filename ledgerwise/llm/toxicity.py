@@ -27,7 +27,7 @@ DIMENSIONS = 8
 PASSAGE_WORDS = 8
 #: A passage with fewer n-grams than this counts as filled up with neutral ones.
 FULL_PASSAGE = 12 * PASSAGE_WORDS
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 #: Passes over a full sample; a smaller one is seen more often, up to the second figure.
 EPOCHS = (5, 40)
 REJECT_FROM = 0.7
@@ -84,6 +84,29 @@ def _sums(grams: list, begins: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return total / np.maximum(count, FULL_PASSAGE)
 
 
+def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """N-gram buckets of all passages in a row, the size of each passage and its text."""
+    buckets, sizes, owners = [], [], []
+    for start in range(0, len(texts), 64):
+        grams, begins, text_of = _passages(pa.array(texts[start:start + 64], pa.string()))
+        at = np.concatenate([a for a, _ in grams])
+        order = np.argsort(at, kind="stable")
+        buckets.append(np.concatenate([b for _, b in grams])[order])
+        sizes.append(np.diff(np.searchsorted(at[order], begins)))
+        owners.append(text_of + start)
+    return np.concatenate(buckets), np.concatenate(sizes), np.concatenate(owners)
+
+
+def _bag_scores(bucket: np.ndarray, edges: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Mean n-gram weight of each passage, some passages at a time."""
+    out = np.zeros(len(edges) - 1)
+    for start in range(0, len(out), 1 << 14):
+        part = edges[start:start + (1 << 14) + 1]
+        running = np.append(0.0, np.cumsum(weights[bucket[part[0]:part[-1]]], dtype=np.float64))[part - part[0]]
+        out[start:start + len(part) - 1] = np.diff(running) / np.maximum(np.diff(part), FULL_PASSAGE)
+    return out
+
+
 def _worst(values: np.ndarray, text_of: np.ndarray, texts: int) -> np.ndarray:
     out = np.full(texts, -np.inf)
     np.maximum.at(out, text_of, values)
@@ -100,13 +123,8 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0,
     toxic = np.asarray(toxic, dtype=bool)
     if toxic.all() or not toxic.any():
         return {"weights": np.zeros(BUCKETS, np.float32), "bias": 0.0, "slope": 0.0, "offset": -30.0}
-    grams, begins, text_of = _passages(pa.array(texts, pa.string()))
-    at = np.concatenate([a for a, _ in grams])
-    bucket = np.concatenate([b for _, b in grams])
-    order = np.argsort(at, kind="stable")
-    bucket, edges = bucket[order], np.searchsorted(at[order], begins)
-    del at, order
-    size = np.diff(edges)
+    bucket, size, text_of = _bags(texts)
+    edges = np.append(0, np.cumsum(size))
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax = random.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
@@ -115,7 +133,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0,
     chosen = np.flatnonzero(size > 0)
     for epoch in range(min(epochs[1], epochs[0] * max(1, 2 * SAMPLE_PER_CLASS // len(texts)))):
         if epoch:
-            score = _sums(grams, begins, vectors @ (softmax[:, 1] - softmax[:, 0]))
+            score = _bag_scores(bucket, edges, vectors @ (softmax[:, 1] - softmax[:, 0]))
             worst = _worst(score, text_of, len(texts))[text_of]
             chosen = np.flatnonzero((size > 0) & (~label | (score >= worst)))
         odds = np.where(label[chosen], max(1.0, (~label[chosen]).sum() / max(1, label[chosen].sum())) ** 0.5, 1.0)
@@ -139,7 +157,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 0,
             bias -= 0.3 * error.mean(0).astype(np.float32)
     weights = (vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32)
     model = {"weights": weights, "bias": float(bias[1] - bias[0])}
-    x = _worst(_sums(grams, begins, weights), text_of, len(texts)) + model["bias"]
+    x = _worst(_bag_scores(bucket, edges, weights), text_of, len(texts)) + model["bias"]
     center, spread = x.mean(), x.std() + 1e-9
     z, slope, offset = (x - center) / spread, 1.0, 0.0
     for _ in range(5000):  # logistic fit of one variable
