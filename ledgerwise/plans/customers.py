@@ -181,34 +181,23 @@ def customer_invoice_spend_rank(spark: SparkSession, source) -> DataFrame:
     return ranked.withColumnsRenamed({"total_sales": "total_spent", "sales_rank": "spending_rank"})
 
 
-def customer_rank_page(spark: SparkSession, source, page: int = 1, page_size: int = 50,
-                       top_k_limit: int = 10_000) -> DataFrame:
+def customer_rank_page(spark: SparkSession, source, page: int = 1, page_size: int = 50) -> DataFrame:
     """One page of the customer revenue ranking.
 
     Rows are numbered by revenue descending, then ``customer_id``; the page
-    holds row numbers ``(page-1)*page_size+1 .. page*page_size``.  Every
-    customer with a larger total comes before the page, so while
-    ``page * page_size`` is at most ``top_k_limit`` a distributed top-k of that
-    many rows gives exact numbers and ranks.  Deeper pages number and rank
-    all customers with the distributed ordered scan, so any page of a ranking
-    of any size can be served.
+    holds row numbers ``(page-1)*page_size+1 .. page*page_size``.
+    The distributed ordered scan numbers all customers, so any page of a
+    ranking of any size is served the same way.
     """
     if page < 1 or page_size < 1:
         raise ValueError("page and page_size must be at least 1")
     t = tables_of(spark, source)
     lo, hi = (page - 1) * page_size, page * page_size
     order = [F.col("revenue").desc(), F.col("customer_id")]
-    if hi <= top_k_limit:
-        # At most ``top_k_limit`` rows reach these windows.
-        top = customer_revenue(t).orderBy(*order).limit(hi)
-        numbered = top.select(
-            "*", F.row_number().over(Window.orderBy(*order)).alias("row_number"),
-            F.rank().over(Window.orderBy(F.col("revenue").desc())).alias("sales_rank"))
-    else:
-        numbered = number_rows(customer_revenue(t), order, row_number="row_number")
-        # The rank of a revenue value is the row number of its first customer.
-        firsts = numbered.groupBy("revenue").agg(F.min("row_number").alias("sales_rank"))
-        numbered = numbered.join(firsts, "revenue")
+    numbered = number_rows(customer_revenue(t), order, row_number="row_number")
+    # The rank of a revenue value is the row number of its first customer.
+    firsts = numbered.groupBy("revenue").agg(F.min("row_number").alias("sales_rank"))
+    numbered = numbered.join(firsts, "revenue")
     out = numbered.where((F.col("row_number") > lo) & (F.col("row_number") <= hi))
     return conform(out.withColumnRenamed("revenue", "total_sales"),
                    "customer_id bigint, customer_name string, total_sales decimal(38,2), sales_rank bigint, "
@@ -249,14 +238,19 @@ def customer_month_grouping_sets(spark: SparkSession, source) -> DataFrame:
 
 
 def customer_monthly_average_rank(spark: SparkSession, source) -> DataFrame:
-    """Customer names ranked by mean revenue over the (year, month)s they bought in."""
+    """Customer names ranked by mean revenue over the (year, month)s they bought in.
+
+    The ranking compares the means to 13 decimal places; the mean returned is
+    the nearest double, which may be equal for neighbouring ranks.
+    """
     t = tables_of(spark, source)
     monthly = named_invoice_revenue(t).groupBy(
         "customer_name", F.year("invoice_date").alias("y"), F.month("invoice_date").alias("m")).agg(
         F.sum("revenue").alias("monthly_total"))
     means = monthly.groupBy("customer_name").agg(
-        exact_mean(F.sum("monthly_total"), F.count("monthly_total")).alias("avg_monthly_total"))
-    ranked = rank_values(means, "avg_monthly_total", descending=True, rank="rank_by_avg_monthly")
+        exact_mean(F.sum("monthly_total"), F.count("monthly_total")).alias("avg_monthly_total"),
+        (F.sum("monthly_total").cast("decimal(24,2)") / F.count("monthly_total").cast("decimal(10,0)")).alias("exact"))
+    ranked = rank_values(means, "exact", descending=True, rank="rank_by_avg_monthly")
     return conform(ranked, "customer_name string, avg_monthly_total double, rank_by_avg_monthly bigint")
 
 
@@ -382,11 +376,8 @@ SELECT customer_id, CAST(total_spent AS DECIMAL(38,2)) AS total_spent,
 FROM tot"""
 
 CUSTOMER_YEAR_SALES_UNION_SQL = "WITH " + ORDER_VALUES_SQL + """
-SELECT customer_id, 2015 AS sales_year, CAST(sum(v) AS DECIMAL(38,2)) AS total_sales
-FROM ord WHERE year(order_date) = 2015 GROUP BY customer_id
-UNION ALL
-SELECT customer_id, 2016 AS sales_year, CAST(sum(v) AS DECIMAL(38,2)) AS total_sales
-FROM ord WHERE year(order_date) = 2016 GROUP BY customer_id"""
+SELECT customer_id, CAST(year(order_date) AS INTEGER) AS sales_year, CAST(sum(v) AS DECIMAL(38,2)) AS total_sales
+FROM ord WHERE order_date BETWEEN DATE '2015-01-01' AND DATE '2016-12-31' GROUP BY ALL"""
 
 CUSTOMER_ORDER_COUNT_SQL = """
 SELECT customer_id, order_id, CAST(count(*) OVER (PARTITION BY customer_id) AS BIGINT) AS total_orders_per_customer
@@ -456,16 +447,15 @@ GROUP BY GROUPING SETS ((customer_name, month(invoice_date)), (customer_name))""
 CUSTOMER_MONTHLY_AVERAGE_RANK_SQL = "WITH " + REVENUE_LINES_SQL + """,
 monthly AS (SELECT customer_name, year(invoice_date) AS y, month(invoice_date) AS m,
                    sum(extended_price) AS total FROM named GROUP BY 1, 2, 3),
-means AS (SELECT customer_name, CAST(sum(total) * 100 AS DOUBLE) / CAST(count(total) * 100 AS DOUBLE) AS a
+means AS (SELECT customer_name, CAST(sum(total) * 100 AS DOUBLE) / CAST(count(total) * 100 AS DOUBLE) AS a,
+                 CAST(sum(total) * 100 AS HUGEINT) * 10000000000000 // count(total) AS exact
           FROM monthly GROUP BY customer_name)
-SELECT customer_name, a AS avg_monthly_total, CAST(rank() OVER (ORDER BY a DESC) AS BIGINT) AS rank_by_avg_monthly
+SELECT customer_name, a AS avg_monthly_total, CAST(rank() OVER (ORDER BY exact DESC) AS BIGINT) AS rank_by_avg_monthly
 FROM means"""
 
 CUSTOMER_YEAR_ORDER_CUBE_SQL = """
-SELECT a.customer_name, CAST(year(o.order_date) AS INTEGER) AS order_year, CAST(count(*) AS BIGINT) AS order_count
-FROM customer_orders o JOIN customer_accounts a ON o.customer_id = a.customer_id
-GROUP BY CUBE (a.customer_name, year(o.order_date))
-HAVING a.customer_name IS NOT NULL AND year(o.order_date) IS NOT NULL"""
+SELECT customer_name, CAST(year(order_date) AS INTEGER) AS order_year, CAST(count(*) AS BIGINT) AS order_count
+FROM customer_orders JOIN customer_accounts USING (customer_id) GROUP BY ALL"""
 
 LATEST_INVOICE_PER_CUSTOMER_SQL = """
 SELECT customer_id, invoice_id, invoice_date FROM invoices

@@ -10,7 +10,7 @@ a table's contents atomically.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import datetime, time, timedelta, timezone
 from functools import partial
 
 from pyspark import StorageLevel
@@ -187,48 +187,50 @@ def merge_latest(target: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def upsert_invoice_lines_incremental(spark: SparkSession, source, target_dir: str | None = None,
-                                     batches_per_commit: int = 30, max_commits: int | None = None,
+                                     batches_per_commit: int | None = None, max_commits: int | None = None,
                                      compact_every: int = 10) -> DataFrame:
-    """Merge invoice line changes into a keyed target, one UTC day of ``last_edited_when`` per batch.
-
-    Batches are taken oldest first.  Each commit takes the next
-    ``batches_per_commit`` pending days and appends their latest line versions
-    to the target's keyed log under the number of its last day
-    (``yyyymmdd``), which is the durable record of merged batches.  Every
+    """Merge invoice line changes into a keyed target, in batches by the UTC day of ``last_edited_when``.
+
+    Every merged day is recorded with its number of rows.  A day is pending
+    while that number differs from the source's, so rows that arrive late for
+    an old day are merged too.  Pending days are taken oldest first, by
+    default all in one commit; with ``batches_per_commit`` and ``max_commits``
+    a run can end after any day.  A commit appends the days' latest line
+    versions to the target's keyed log and then records the days; a run
+    stopped in between merges them again, which changes nothing.  Every
     ``compact_every`` commits the log is folded into a base with one row per
-    line, so a commit costs work in proportion to its batches, not to the
-    target.  A stopped run (or ``max_commits``) resumes after the last
-    recorded day; re-merging a batch changes nothing.  Returns the target.
+    line.  Returns the target.
     """
     t = tables_of(spark, source)
     target_dir = target_dir or work_dir(spark, "invoice_line_upserts")
     lines = conform(t.invoice_lines, INVOICE_LINE_COLUMNS)
     empty = spark.createDataFrame([], lines.schema)
     latest = partial(merge_latest, empty)
+    day = utc_day(F.col(VERSION))
+
     # One row per calendar day that has changes: bounded by the calendar.
-    days = [r[0] for r in lines.select(utc_day(F.col(VERSION)).alias("d")).distinct().orderBy("d").collect()]
-
-    recorded = recorded_batches(spark, target_dir)
-    last_done = recorded[-1] if recorded else None
-    pending = [d for d in days if last_done is None or _day_number(d) > last_done]
-    commits = 0
-    while pending and (max_commits is None or commits < max_commits):
-        batch_days, pending = pending[:batches_per_commit], pending[batches_per_commit:]
+    merged_dir, no_days = f"{target_dir}/merged_days", spark.createDataFrame([], "day date, line_rows bigint")
+    merged = dict(read_current(spark, merged_dir, lambda log: log.groupBy("day").agg(F.max("line_rows")), no_days).collect())
+    counts = dict(lines.groupBy(day.alias("day")).agg(F.count("*")).collect())
+    pending = sorted(d for d, n in counts.items() if merged.get(d) != n)
+    size = batches_per_commit or max(1, len(pending))
+    commit = max([-1, *recorded_batches(spark, target_dir)]) + 1
+    for done, start in enumerate(range(0, len(pending), size), 1):
+        if max_commits is not None and done > max_commits:
+            break
+        days = pending[start:start + size]
         # A timestamp range, so the batch filter reaches the Parquet scan.
-        lo = datetime.combine(batch_days[0], time.min, tzinfo=timezone.utc)
-        hi = datetime.combine(batch_days[-1] + timedelta(days=1), time.min, tzinfo=timezone.utc)
-        changes = lines.where((F.col(VERSION) >= F.lit(lo)) & (F.col(VERSION) < F.lit(hi)))
-        batch_id = _day_number(batch_days[-1])
-        append_batch(spark, target_dir, batch_id, latest(changes))
-        commits += 1
-        if commits % compact_every == 0:
-            compact(spark, target_dir, batch_id, latest, empty)
+        lo = datetime.combine(days[0], time.min, tzinfo=timezone.utc)
+        hi = datetime.combine(days[-1] + timedelta(days=1), time.min, tzinfo=timezone.utc)
+        changes = lines.where((F.col(VERSION) >= F.lit(lo)) & (F.col(VERSION) < F.lit(hi)) & day.isin(days))
+        append_batch(spark, target_dir, commit, latest(changes))
+        append_batch(spark, merged_dir, commit, spark.createDataFrame([(d, counts[d]) for d in days], no_days.schema))
+        if done % compact_every == 0:
+            compact(spark, target_dir, commit, latest, empty)
+        commit += 1
     return read_current(spark, target_dir, latest, empty)
 
 
-def _day_number(day: date) -> int:
-    return day.year * 10000 + day.month * 100 + day.day
-
 # DuckDB SQL stating each job's returned rows; the tests compare the jobs with it.
 LOAD_SALES_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_read, "

@@ -1,12 +1,13 @@
 """Keyed tables kept as a base snapshot plus appended batches.
 
 A stream that upserts by key appends each micro-batch's rows as
-``delta-<batch>/`` (O(batch) work per batch) and, every few batches, folds
-the base and the newer deltas into a new ``base-<batch>/`` snapshot.  Reading
+``delta-<batch>-<attempt>/`` (O(batch) work per batch) and, every few batches, folds
+the base and the newer deltas into a new ``base-<batch>-<attempt>/`` snapshot.  Reading
 the table merges the newest complete base with the deltas after it, keeping
 the latest version of each key.  Every folder is written once and only
 counted when complete (Spark's ``_SUCCESS`` marker), so a replayed batch is
-skipped and a failed write is invisible.
+skipped.  Each attempt has a folder name of its own, so one that was cut off is
+invisible and does not stand in the way of the next.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwise.session import new_run_id
 from ledgerwise.sources.snapshots import list_snapshots, snapshot_path, write_snapshot
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -41,12 +43,17 @@ def has_batch(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
 def append_batch(spark: SparkSession, table_dir: str, batch_id: int, rows: DataFrame) -> None:
     """Append one batch's rows unless that batch is already recorded."""
     if not has_batch(spark, table_dir, batch_id):
-        write_snapshot(rows, table_dir, f"delta-{batch_id:012d}")
+        write_snapshot(rows, table_dir, f"delta-{batch_id:012d}-{new_run_id()}")
 
 
-def read_current(spark: SparkSession, table_dir: str, merge: Merge, empty: DataFrame) -> DataFrame:
-    """The table: newest complete base plus the deltas written after it, merged by ``merge``."""
-    entries = _entries(spark, table_dir)
+def read_current(spark: SparkSession, table_dir: str, merge: Merge, empty: DataFrame,
+                 before: int | None = None) -> DataFrame:
+    """The table: newest complete base plus the deltas written after it, merged by ``merge``.
+
+    With ``before``, the table as it was before that batch, whatever has been
+    written since; a repeated batch then sees what it saw the first time.
+    """
+    entries = [e for e in _entries(spark, table_dir) if before is None or e[1] < before]
     bases = [e for e in entries if e[0] == "base"]
     base_batch = bases[-1][1] if bases else -1
     paths = [snapshot_path(table_dir, bases[-1][2])] if bases else []
@@ -60,4 +67,4 @@ def compact(spark: SparkSession, table_dir: str, batch_id: int, merge: Merge, em
     """Fold the base and deltas up to ``batch_id`` into a new base snapshot."""
     if any(kind == "base" and b == batch_id for kind, b, _ in _entries(spark, table_dir)):
         return
-    write_snapshot(read_current(spark, table_dir, merge, empty), table_dir, f"base-{batch_id:012d}")
+    write_snapshot(read_current(spark, table_dir, merge, empty), table_dir, f"base-{batch_id:012d}-{new_run_id()}")

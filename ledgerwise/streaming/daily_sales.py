@@ -51,9 +51,10 @@ def _latest_invoice_state(df: DataFrame) -> DataFrame:
     return latest
 
 
-def _stored(spark: SparkSession, table_dir: str, keys: DataFrame, key: str, merge, empty: DataFrame) -> DataFrame:
-    """Stored rows of ``keys`` only: the log is filtered before it is merged."""
-    return read_current(spark, table_dir, lambda log: merge(log.join(keys, key, "left_semi")), empty)
+def _stored(spark: SparkSession, table_dir: str, keys: DataFrame, key: str, merge, empty: DataFrame,
+            before: int) -> DataFrame:
+    """Rows of ``keys`` stored before a batch: the log is filtered before it is merged."""
+    return read_current(spark, table_dir, lambda log: merge(log.join(keys, key, "left_semi")), empty, before)
 
 
 def _day_state_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame:
@@ -108,7 +109,7 @@ def stream_daily_running_sales(spark: SparkSession, source_dir: str, work: str |
         try:
             new_lines = _latest_line(batch.where(F.col("kind") == "line"))
             old_lines = _stored(spark, lines_dir, new_lines.select("invoice_line_id"), "invoice_line_id",
-                                _latest_line, no_lines)
+                                _latest_line, no_lines, batch_id)
             winners = (new_lines.alias("n").join(old_lines.alias("o"), "invoice_line_id", "left")
                        .where(F.col("o.ts").isNull() | (F.col("n.ts") > F.col("o.ts")))
                        .select("invoice_line_id", F.col("n.invoice_id").alias("invoice_id"),
@@ -125,7 +126,7 @@ def stream_daily_running_sales(spark: SparkSession, source_dir: str, work: str |
             new_invoices = batch.where(F.col("kind") == "invoice").groupBy("invoice_id").agg(
                 F.max_by("day", "ts").alias("new_day"), F.max("ts").alias("new_ts"))
             touched = per_invoice.select("invoice_id").unionByName(new_invoices.select("invoice_id")).distinct()
-            old_inv = _stored(spark, invoices_dir, touched, "invoice_id", _latest_invoice_state, no_invoices)
+            old_inv = _stored(spark, invoices_dir, touched, "invoice_id", _latest_invoice_state, no_invoices, batch_id)
             merged = (touched.join(old_inv, "invoice_id", "left").join(per_invoice, "invoice_id", "left")
                       .join(new_invoices, "invoice_id", "left"))
             take_new = F.col("new_ts").isNotNull() & (

@@ -21,10 +21,11 @@ from ledgerwise.plans.datajobs import CURRENT_INVOICE_LINES_SQL, INVOICE_LINE_CO
 from ledgerwise.plans.periods import DAILY_RUNNING_SALES_SQL, WEEKLY_DRY_ITEMS_SQL
 from ledgerwise.plans.measures import current_lines
 from ledgerwise.session import work_dir
-from ledgerwise.sources.keyed_log import append_batch, compact, read_current
+from ledgerwise.sources.keyed_log import append_batch, compact, has_batch, read_current
 from ledgerwise.streaming.daily_sales import stream_daily_running_sales
 from ledgerwise.streaming.streams import (
     batch_done,
+    commit_state,
     current_or_empty,
     run_to_end,
     table_stream,
@@ -101,6 +102,8 @@ def stream_latest_invoice_per_customer(spark: SparkSession, source_dir: str, wor
         "customer_id", "best.invoice_id", "best.invoice_date")
 
     def update(changed: DataFrame, batch_id: int) -> None:
+        if has_batch(spark, output, batch_id):
+            commit_state(changed)
         append_batch(spark, output, batch_id, conform(changed, _LATEST))
         if (batch_id + 1) % compact_every == 0:
             compact(spark, output, batch_id, _latest_invoices, empty)
@@ -125,6 +128,7 @@ def stream_weekly_dry_items(spark: SparkSession, source_dir: str, work: str | No
 
     def update(changed: DataFrame, batch_id: int) -> None:
         if batch_done(spark, output, batch_id):
+            commit_state(changed)
             return
         old = current_or_empty(spark, output, _schema(_WEEKLY))
         write_batch_snapshot(spark, output, batch_id, upsert_by_key(old, conform(changed, _WEEKLY), ["week_start"]))

@@ -57,6 +57,11 @@ def run_to_end(writer_fn: Callable, stream: DataFrame, checkpoint_dir: str, outp
     query.awaitTermination()
 
 
+def commit_state(changed: DataFrame) -> None:
+    """Evaluate a repeated batch whose rows are stored already, so that its state is committed too."""
+    changed.write.format("noop").mode("overwrite").save()
+
+
 def write_batch_snapshot(spark: SparkSession, table_dir: str, batch_id: int, df: DataFrame) -> None:
     if not batch_done(spark, table_dir, batch_id):
         write_snapshot(df, table_dir, batch_version(batch_id))

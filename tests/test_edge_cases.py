@@ -229,11 +229,19 @@ def test_rank_page_boundaries(spark):
                invoice_lines=[line(i, i, 1, 1, p) for i, p in enumerate(["30", "20", "20", "10", "5"], start=1)],
                invoices=[invoice(i, i, date(2015, 1, 1)) for i in range(1, 6)],
                customer_accounts=[account(i, f"c{i}") for i in range(1, 6)])
-    for limit in (10_000, 0):  # the top-k path and the distributed path
-        page2 = customers.customer_rank_page(spark, t, page=2, page_size=2, top_k_limit=limit).collect()
-        assert [(r.customer_id, r.sales_rank, r.row_number) for r in sorted(page2, key=lambda r: r.row_number)] == [
-            (3, 2, 3), (4, 4, 4)]
-        assert customers.customer_rank_page(spark, t, page=4, page_size=2, top_k_limit=limit).count() == 0
+    page2 = customers.customer_rank_page(spark, t, page=2, page_size=2).collect()
+    assert [(r.customer_id, r.sales_rank, r.row_number) for r in sorted(page2, key=lambda r: r.row_number)] == [
+        (3, 2, 3), (4, 4, 4)]
+    assert customers.customer_rank_page(spark, t, page=4, page_size=2).count() == 0
+
+
+def test_monthly_average_rank_tells_means_beyond_double_precision_apart(spark):
+    t = tables(spark,
+               invoice_lines=[line(1, 1, 1, 1, "90071992547409.92"), line(2, 2, 1, 1, "90071992547409.93")],
+               invoices=[invoice(1, 1, date(2015, 1, 1)), invoice(2, 2, date(2015, 1, 1))],
+               customer_accounts=[account(1, "a"), account(2, "b")])
+    ranks = {r.customer_name: r.rank_by_avg_monthly for r in customers.customer_monthly_average_rank(spark, t).collect()}
+    assert ranks == {"a": 2, "b": 1}
 
 
 def test_hot_customer_running_ledger(spark):

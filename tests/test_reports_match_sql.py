@@ -43,6 +43,6 @@ def test_report_matches_sql(spark, dataset, name, fn, sql):
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_rank_page_distributed_path_matches_sql(spark, dataset):
     base = data_dir(dataset)
-    actual = customers.customer_rank_page(spark, base, top_k_limit=0)
+    actual = customers.customer_rank_page(spark, base)
     result = duck_connection(base).execute(customers.CUSTOMER_RANK_PAGE_SQL)
     assert_same_rows(actual.collect(), result.fetchall())
