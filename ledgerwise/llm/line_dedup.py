@@ -1,9 +1,11 @@
-"""Remove passages of several lines that other documents already hold.
-
-Texts are cut into chunks of lines where a rolling hash over the last lines
-says so, which depends only on the lines nearby: an insertion elsewhere does
-not move the cuts.  Chunks whose hash occurs more than once are fetched and
-compared byte by byte with their first occurrence, which stays.
+"""Remove passages of lines that other documents already hold.
+
+A passage has at least ``PASSAGE_WORDS`` words, in lines of any length.  From
+every line, the shortest run of lines with that many words is hashed, once
+onwards and once backwards.  Where a passage is repeated, these runs repeat as
+well, and together they cover all its lines whatever stands around it.
+Repeated runs that continue each other are joined, and the joined passage is
+compared byte by byte with its first occurrence, which stays.
 """
 
 from __future__ import annotations
@@ -13,51 +15,52 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.common import BLANKS, mix64, read, saved, slices, whole_text
 
-ROLLING_LINES = 2
-LINES_PER_CHUNK = 3
 PASSAGE_WORDS = 50
-
-CHUNKS = "row long, first int, last int, hash long"
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def chunk_lines(text: str) -> list[tuple[int, int, int]]:
-    """Chunks of a text worth comparing: first line, last line, hash.
+def passage_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shortest runs of lines with ``PASSAGE_WORDS`` words: first lines, last lines, hashes.
 
-    A cut follows a line where the hash of it and the line before falls into
-    one of ``LINES_PER_CHUNK`` classes.  A line of ``PASSAGE_WORDS`` words or
-    more is a passage by itself and stands alone.  Shorter single lines and
-    blank chunks are left out.
+    One run starts at each line and one ends there, as far as the text has
+    enough words on that side.
     """
     lines = text.split("\n")
-    raw = [line.encode() for line in lines]
-    hashes = np.array([xxhash.xxh64_intdigest(line) for line in raw], np.uint64)
-    words = np.array([len(line.split()) for line in raw])
-    rolling = mix64(hashes)
-    for back in range(1, ROLLING_LINES):
-        rolling[back:] = mix64(rolling[back:] + hashes[:-back])
-    long = words >= PASSAGE_WORDS
-    cut = (rolling % np.uint64(LINES_PER_CHUNK) == 0) | long
-    cut[:-1] |= long[1:]
-    cut[-1] = True
-    last = np.flatnonzero(cut)
-    first = np.append(0, last[:-1] + 1)
-    return [(int(a), int(b), xxhash.xxh64_intdigest(hashes[a:b + 1].tobytes()) - (1 << 63))
-            for a, b in zip(first, last) if (b > a and words[a:b + 1].any()) or long[a]]
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = np.array([xxhash.xxh64_intdigest(line.encode()) for line in lines], np.uint64)
+    words = np.cumsum([0, *(len(line.split()) for line in lines)])
+    every = np.arange(len(lines))
+    stop = np.searchsorted(words, words[:-1] + PASSAGE_WORDS)
+    start = np.searchsorted(words, words[1:] - PASSAGE_WORDS, side="right") - 1
+    runs = np.concatenate([np.stack([every, stop], 1)[stop <= len(lines)], np.stack([start, every + 1], 1)[start >= 0]])
+    first, stop = np.unique(runs, axis=0).T
+    powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(len(lines), x, np.uint64))) for x in (BASE, INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(mix64(hashes) * powers[:-1]))
+    return first, stop - 1, mix64((sums[stop] - sums[first]) * inverses[first] + (stop - first).astype(np.uint64))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        found = [(row, *chunk) for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist())
-                 for chunk in chunk_lines(text)]
-        row, first, last, hashes = zip(*found) if found else ((), (), (), ())
+        first, last, hashes = zip(*(passage_runs(text) for text in batch.column("text").to_pylist()))
+        owner = pa.array(np.repeat(np.arange(batch.num_rows), [len(f) for f in first]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(row, pa.int64()), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(hashes, pa.int64())],
-            ["row", "first", "last", "hash"])
+            [batch.column("key").take(owner), batch.column("row").take(owner), pa.array(np.concatenate(first), pa.int32()),
+             pa.array(np.concatenate(last), pa.int32()), pa.array(np.concatenate(hashes).view(np.int64))],
+            ["key", "row", "first", "last", "hash"])
+
+
+def _joined(spans: DataFrame, *by: str) -> DataFrame:
+    """Join spans of lines that overlap or touch, within equal ``by``."""
+    order = Window.partitionBy(*by).orderBy("first")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = spans.withColumn("_apart", F.coalesce(F.col("first") > before + 1, F.lit(False)).cast("int"))
+    return apart.withColumn("_part", F.sum("_apart").over(order)).groupBy(*by, "_part").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")).drop("_part")
 
 
 def _lines(text: Column, keep) -> Column:
@@ -65,29 +68,41 @@ def _lines(text: Column, keep) -> Column:
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Cut repeated chunks out of ``text`` and add ``removed_lines``.
+    """Cut repeated passages out of ``text`` and add ``removed_lines``.
 
-    Of equal chunks the one in the smallest key stays, and in it the first.
+    Of equal passages the one in the smallest key stays, and in it the first.
     All rows stay; null texts stay null.  Rows equal in key and text count as
     one document and are treated alike.
     """
     row = F.xxhash64(F.col(key), F.col(text))
     source = docs.select(F.col(key).alias("key"), row.alias("row"), whole_text(text).alias("text"))
-    chunks = saved(source.select("row", "text").mapInArrow(_chunks, CHUNKS), "chunks")
-    keyed = chunks.join(source.select("key", "row").distinct(), "row")
-    place = F.struct(F.col("key"), F.col("row"), F.col("first"))
-    repeated = saved(keyed.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter(
+    runs = saved(source.mapInArrow(_runs, source.select("key", "row").schema.add("first", "integer").add(
+        "last", "integer").add("hash", "long")), "runs")
+    place = F.struct("key", "row", "first")
+    repeated = saved(runs.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter(
         "kept != other").select("hash", F.col("kept.row").alias("kept_row"), F.col("kept.first").alias("kept_first")), "repeated")
-    found = saved(chunks.join(repeated, "hash"), "occurrences")
 
-    listed = found.groupBy("row").agg(F.collect_set(F.struct("first", "last", "hash", "kept_row", "kept_first")).alias("chunks"))
+    # A run that overlaps its own first occurrence only loses the lines after it.
+    ahead = F.col("first") - F.col("kept_first")
+    inside = F.when(F.col("row") == F.col("kept_row"), F.greatest("first", F.col("last") - ahead + 1)).otherwise(F.col("first"))
+    later = runs.join(repeated, "hash").filter((F.col("row") != F.col("kept_row")) | (ahead != 0))
+    passages = saved(_joined(later.select("row", "kept_row", ahead.alias("ahead"), inside.alias("first"), "last"),
+                             "row", "kept_row", "ahead"), "passages")
+
+    originals = passages.select(F.col("kept_row").alias("row"), (F.col("first") - F.col("ahead")).alias("first"),
+                                (F.col("last") - F.col("ahead")).alias("last")).distinct()
+    wanted = passages.unionByName(originals, allowMissingColumns=True)
+    listed = wanted.groupBy("row").agg(F.collect_list(F.struct("first", "last", "kept_row", "ahead")).alias("spans"))
     bodies = saved(source.select("row", "text").join(saved(listed, "listed"), "row").dropDuplicates(["row"]).select(
-        "row", F.split("text", "\n", -1).alias("lines"), F.explode("chunks").alias("c")).select(
-        "row", "c.*", F.array_join(F.slice("lines", F.col("c.first") + 1, F.col("c.last") - F.col("c.first") + 1), "\n").alias("body")), "bodies")
-    is_kept = (F.col("row") == F.col("kept_row")) & (F.col("first") == F.col("kept_first"))
-    originals = saved(bodies.filter(is_kept).select("hash", F.col("body").alias("original")), "originals")
-    equal = bodies.filter(~is_kept).join(originals, "hash").filter(F.col("body") == F.col("original"))
-    cuts = saved(equal.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("_cuts")), "cuts")
+        "row", F.split("text", "\n", -1).alias("lines"), F.explode("spans").alias("s")).select(
+        "row", "s.*", F.array_join(F.slice("lines", F.col("s.first") + 1, F.col("s.last") - F.col("s.first") + 1), "\n").alias("body")), "bodies")
+    kept = bodies.filter("kept_row is null").select(
+        F.col("row").alias("kept_row"), F.col("first").alias("kept_first"), F.col("last").alias("kept_last"), F.col("body").alias("original"))
+    copies = bodies.filter("kept_row is not null").withColumns(
+        {"kept_first": F.col("first") - F.col("ahead"), "kept_last": F.col("last") - F.col("ahead")})
+    equal = copies.join(kept, ["kept_row", "kept_first", "kept_last"]).filter(F.col("body") == F.col("original"))
+    cuts = saved(_joined(equal.select("row", "first", "last"), "row").groupBy("row").agg(
+        F.collect_list(F.struct("first", "last")).alias("_cuts")), "cuts")
 
     joined = docs.withColumn("_row", row).join(cuts.withColumnRenamed("row", "_row"), "_row", "left")
     outside = _lines(F.col(text), lambda line, i: ~F.exists("_cuts", lambda c: (c["first"] <= i) & (i <= c["last"])))

@@ -83,6 +83,21 @@ def test_repeated_passages_leave_one_copy(spark):
     assert got == {1: own[0] + "\n" + passage + "\n" + own[1], 2: own[2], 3: own[3], 4: None}
 
 
+@pytest.mark.parametrize("sizes", [(15,) * 4, (10,) * 10, (25, 25, 3), (60, 4, 4), (4, 4, 60), (30, 0, 30), (1,) * 50])
+def test_repeated_passages_of_short_lines_are_cut_whole(spark, sizes):
+    passage = "\n".join(words(100 + i, n) for i, n in enumerate(sizes))
+    brief = "\n".join(words(200 + i, 7) for i in range(7))  # 49 words are no passage
+    texts = ["\n".join([words(300 + i, 6), passage, words(400 + i, 6), brief, words(500 + i, 6)]) for i in range(4)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_passages(frame).collect()}
+    assert got == {i: (t, 0) if i == 0 else (t.replace(passage + "\n", ""), len(sizes)) for i, t in enumerate(texts)}
+
+
+def test_a_line_repeated_in_one_text_leaves_one_passage(spark):
+    frame = spark.createDataFrame([(1, "\n".join([words(1, 10)] * 40))], "doc_id long, text string")
+    assert line_dedup.remove_repeated_passages(frame).first().text == "\n".join([words(1, 10)] * 5)
+
+
 def test_packing_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     pieces = packing.pack_documents(docs, with_ids=True).toPandas()
