@@ -23,12 +23,20 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.common import read, saved, slices
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}")
-NUMBERS = re.compile(r"(?<![\w.])(?:\+\d|\(\d|\d)[\d ().-]{5,24}\d(?![\w])")
+NUMBERS = re.compile(r"(?<![\w.])(?:\+\d|\(\d|\d)[\d ().-]{5,}\d(?![\w])")
 MALE, FEMALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr"), ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra")
 NAME = re.compile(rf"\b({'|'.join(MALE + FEMALE)})\b\.? ([A-ZÀ-Þ][\w'-]+(?: [A-ZÀ-Þ][\w'-]+)?)")
 ADDRESS = re.compile(r"\d{1,3}(?:\.\d{1,3}){3}")
-CARD = re.compile(r"\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|3\d{3}([ -]?)\d{6}\2\d{5}")
+CARD = re.compile(r"\d{4}(?P<by4>[ -]?)\d{4}(?P=by4)\d{4}(?P=by4)\d{4}|3\d{3}(?P<by6>[ -]?)\d{6}(?P=by6)\d{5}")
 PHONE = re.compile(r"\+\d[\d ().-]*|\(\d{2,5}\)[\d .-]*|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /.-]\d[\d .-]*")
+#: Phone numbers with a fixed grouping, and how others begin.
+GROUPED = r"\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)|0\d(?:[ .-]\d\d){4}(?!\d)"
+AREA = r"\(\d{2,5}\)|(?!\d{3}(?:[ .]\d{3})+(?!\d))0\d{2,4}[ .-]"
+#: Up to 15 digits, ending where a number ends and, from the eighth digit on, before the next phone number.
+MORE = rf"(?:(?![ .-]+(?:{GROUPED}|{AREA}))[ ().-]{{0,3}}\d){{0,7}}"
+#: What a run of several numbers can hold.
+INSIDE = re.compile(rf"(?<![\d.])(?:(?P<card>{CARD.pattern})|(?P<address>{ADDRESS.pattern})|"
+                    rf"(?P<phone>{GROUPED}|\+\d(?:[ ().-]{{0,3}}\d){{7}}{MORE}|(?:{AREA})(?:[ .-]{{0,3}}\d){{5}}{MORE}))(?![\d.]*\d)")
 #: First names to draw from, by gender.
 NAMES = {"male": ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Jonas", "Karl", "Leon", "Martin", "Oscar", "Paul"),
          "female": ("Alice", "Clara", "Diana", "Emma", "Frida", "Helena", "Julia", "Laura", "Maria", "Nora", "Olivia", "Sofia")}
@@ -40,13 +48,8 @@ def find_personal_data(text: str) -> list[tuple[int, int, str, str]]:
     """Non-overlapping (start, end, kind, value), in order."""
     found = [(m.start(), m.end(), "email", m[0]) for m in EMAIL.finditer(text)] if "@" in text else []
     for m in NUMBERS.finditer(text):
-        for kind, form in (("address", ADDRESS), ("card", CARD), ("phone", PHONE)):
-            if form.fullmatch(m[0]):
-                found.append((m.start(), m.end(), kind, m[0]))
-                break
-        else:
-            found += [(m.start() + x.start(), m.start() + x.end(), kind, x[0]) for kind, form in
-                      (("card", CARD), ("address", ADDRESS)) for x in re.finditer(rf"(?<![\d.])(?:{form.pattern})(?![\d.]*\d)", m[0])]
+        inside = [(m.start() + x.start(), m.start() + x.end(), x.lastgroup, x[0]) for x in INSIDE.finditer(m[0])]
+        found += inside or ([(m.start(), m.end(), "phone", m[0])] if PHONE.fullmatch(m[0]) else [])
     found += [(m.start(2), m.end(2), "male" if m[1] in MALE else "female", m[2]) for m in NAME.finditer(text)]
     out: list[tuple[int, int, str, str]] = []
     for span in sorted(found):

@@ -154,6 +154,14 @@ def test_surrogates_keep_form_and_identity(spark):
     assert got[2].startswith("Frau ") and got[2] != "Frau Müller" and got[3:] == [None, "v 4.0."]
 
 
+def test_phone_numbers_beside_other_numbers_are_found():
+    for numbers in (["555-123-4567", "555-987-6543"], ["+1 555 123 4567", "555 987 6543", "555 111 2222"],
+                    ["030 1234567", "030 7654321"], ["020 7946 0958", "020 7946 0123"], ["(030) 1234567", "(040) 7654321"]):
+        assert [s[2:] for s in surrogates.find_personal_data(" ".join(numbers))] == [("phone", n) for n in numbers]
+    assert [s[3] for s in surrogates.find_personal_data("555-123-4567 2024")] == ["555-123-4567"]
+    assert surrogates.find_personal_data("10 012 345 678") == []
+
+
 def test_toxicity_catches_unseen_spellings():
     texts = [words(k, 60) for k in range(200)]
     toxic = np.arange(200) % 2 == 1
