@@ -4,9 +4,11 @@ E-mail addresses, phone numbers, payment cards, network addresses and titled
 names are found by pattern.  Each distinct value gets one surrogate everywhere,
 drawn with a secret key: digits become digits and letters become letters of
 the same case and script, punctuation stays, card numbers keep a valid check
-digit, and names are replaced by names of the title's gender.  Surrogates that
-two values share, or that are themselves a value in the texts, are drawn again
-until all differ.
+digit, and names are replaced by names of the title's gender.  First and last
+names are values of their own, replaced wherever the text mentions them, so a
+person keeps one name with and without title.  Surrogates that two values
+share, or that are themselves a value in the texts, are drawn again until all
+differ.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from ledgerwise.llm.common import read, saved, slices
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}")
 NUMBERS = re.compile(r"(?<![\w.])(?:\+\d|\(\d|\d)[\d ().-]{5,}\d(?![\w])")
 MALE, FEMALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr"), ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra")
-NAME = re.compile(rf"\b({'|'.join(MALE + FEMALE)})\b\.? ([A-ZÀ-Þ][\w'-]+(?: [A-ZÀ-Þ][\w'-]+)?)")
+CAPITALS = "".join(c for c in map(chr, range(0x590)) if c.isupper())  # Latin, Greek, Cyrillic, Armenian
+NAME_WORD = rf"[{CAPITALS}](?:\w|['’-](?!s\b)(?=\w))+"
+NAME = re.compile(rf"\b({'|'.join(MALE + FEMALE)})\b\.? ({NAME_WORD})(?: ({NAME_WORD}))?")
 ADDRESS = re.compile(r"\d{1,3}(?:\.\d{1,3}){3}")
 CARD = re.compile(r"\d{4}(?P<by4>[ -]?)\d{4}(?P=by4)\d{4}(?P=by4)\d{4}|3\d{3}(?P<by6>[ -]?)\d{6}(?P=by6)\d{5}")
 PHONE = re.compile(r"\+\d[\d ().-]*|\(\d{2,5}\)[\d .-]*|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /.-]\d[\d .-]*")
@@ -44,15 +48,28 @@ SYLLABLES = ("ba", "den", "fo", "gar", "hol", "ke", "lin", "mo", "ner", "ros", "
 MAX_DRAWS = 20
 
 
+def _find_names(text: str) -> list[tuple[int, int, str, str]]:
+    """All mentions of the first and last names that stand behind a title somewhere in the text."""
+    kinds: dict[str, str] = {}
+    for title, first, last in NAME.findall(text):
+        if last:
+            kinds.setdefault(first, "male" if title in MALE else "female")
+        kinds[last or first] = "last"
+    if not kinds:
+        return []
+    mention = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(kinds, key=len, reverse=True)))})(?!\w)")
+    return [(m.start(), m.end(), kinds[m[0]], m[0]) for m in mention.finditer(text)]
+
+
 def find_personal_data(text: str) -> list[tuple[int, int, str, str]]:
     """Non-overlapping (start, end, kind, value), in order."""
     found = [(m.start(), m.end(), "email", m[0]) for m in EMAIL.finditer(text)] if "@" in text else []
     for m in NUMBERS.finditer(text):
         inside = [(m.start() + x.start(), m.start() + x.end(), x.lastgroup, x[0]) for x in INSIDE.finditer(m[0])]
         found += inside or ([(m.start(), m.end(), "phone", m[0])] if PHONE.fullmatch(m[0]) else [])
-    found += [(m.start(2), m.end(2), "male" if m[1] in MALE else "female", m[2]) for m in NAME.finditer(text)]
+    found += _find_names(text)
     out: list[tuple[int, int, str, str]] = []
-    for span in sorted(found):
+    for span in sorted(found, key=lambda s: (s[0], -s[1])):
         if not out or span[0] >= out[-1][1]:
             out.append(span)
     return out
@@ -71,12 +88,11 @@ def _letter(old: str, byte: int) -> str:
 def surrogate(kind: str, value: str, secret: bytes, draw: int = 0) -> str:
     """The surrogate of a value; another ``draw`` gives another one."""
     stream = hashlib.shake_256(b"\0".join([secret, kind.encode(), value.encode(), str(draw).encode()])).digest(len(value) + 16)
-    if kind in NAMES:
-        first = NAMES[kind][stream[0] % len(NAMES[kind])]
-        last = "".join(SYLLABLES[b % len(SYLLABLES)] for b in stream[1:4 + draw % 8]).capitalize()
-        latin = unicodedata.name(value[0], "").startswith("LATIN")
-        if latin:
-            return f"{first} {last}" if " " in value else last
+    if kind in ("male", "female", "last") and unicodedata.name(value[0], "").startswith("LATIN"):
+        if kind != "last" and not draw:
+            return NAMES[kind][stream[0] % len(NAMES[kind])]
+        built = "".join(SYLLABLES[b % len(SYLLABLES)] for b in stream[1:4 + draw % 8]).capitalize()
+        return built + {"male": "o", "female": "a", "last": ""}[kind]
     if kind == "address":
         return ".".join(str(1 + b % 254) for b in stream[:4])
     keep_from = value.rfind(".") if kind == "email" else len(value)  # the top-level domain stays
@@ -113,6 +129,7 @@ def _distinct_surrogates(values: DataFrame, secret: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, secret: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Replace personal data in ``text`` and add ``replaced``, the number of replacements.
 
+    A first and a last name count as two.
     The same value gets the same surrogate in all rows.  Every row and other
     column stays; null texts stay null.
     """

@@ -162,6 +162,18 @@ def test_phone_numbers_beside_other_numbers_are_found():
     assert surrogates.find_personal_data("10 012 345 678") == []
 
 
+def test_names_keep_one_surrogate_with_and_without_title(spark):
+    texts = ["Mrs Anna Berg called. Anna Berg said: Mrs Berg's car. Bergen, Berg@firm.example.org", "Frau Berg, Mr Łukasz Żak, Żak",
+             "Mr " + ". Mr ".join(f"P{chr(97 + i)}k Stone" for i in range(20))]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, two, three = [r.text for r in surrogates.replace_personal_data(frame, b"test key").orderBy("doc_id").collect()]
+    first, last = re.match(r"Mrs (\w+) (\w+) called", one).groups()
+    assert first != "Anna" and last != "Berg"
+    assert re.fullmatch(rf"Mrs {first} {last} called\. {first} {last} said: Mrs {last}'s car\. Bergen, \w{{4}}@\w{{4}}\.\w{{7}}\.org", one)
+    assert "Berg@" not in one and re.fullmatch(rf"Frau {last}, Mr \w+ (\w+), \1", two) and "Żak" not in two
+    assert len(set(re.findall(r"Mr (\w+)", three))) == 20
+
+
 def test_toxicity_catches_unseen_spellings():
     texts = [words(k, 60) for k in range(200)]
     toxic = np.arange(200) % 2 == 1
