@@ -58,8 +58,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
-    return packing.pack_documents(docs)
+    """Pack the documents' tokens into training sequences; every piece carries its token ids."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerwise.llm import (language_model, line_dedup, mixing, near_duplicates, packing, quality, secrets, surrogates,
                             toxicity, vector_search)
 
@@ -115,6 +116,13 @@ def test_packing_round_trip(docs):
     assert packing.tokenizer(path).encode_ordinary("") == []
 
 
+def test_training_sequences_hold_the_tokens_of_the_texts(docs, spark):
+    pieces = corpus_pipeline.pack(spark, docs, "").toPandas().sort_values("piece")
+    decode = packing.tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)).decode
+    texts = {i: decode([t for ids in own.ids for t in ids][:-1]) for i, own in pieces.groupby("doc_id")}
+    assert texts == {r.doc_id: r.text or "" for r in docs.collect()}
+
+
 def test_measures_and_binomial_bound(spark):
     text = "a b c a b c\nx y\nx y\n\n#tag ü"
     row = quality.text_measures(spark.createDataFrame([(text,), (None,)], "text string")).collect()
