@@ -2,17 +2,18 @@
 
 Three formats are matched by pattern.  Beyond them, every long run of token
 characters is scanned by a sliding window: the counts of the characters in the
-window are updated as it moves, and with them its Shannon entropy.  Random
-keys reach an entropy that words and names of the same character class do
-not.  An allow-list suppresses well-known harmless strings.
+window are updated as it moves, and with them its Shannon entropy.  A run is
+reported where a window is as mixed as random characters of the run's own
+alphabet are.  An allow-list suppresses well-known harmless strings.
 
 Everything runs as native column expressions, so a text never leaves the JVM.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +34,15 @@ HINTS = {
 
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: (class, pattern of the whole candidate, bits a window must reach); the first class that fits counts.
-CLASSES = (
-    ("digits", r"^[0-9_+=/-]+$", 99.0),
-    ("hex", r"^([0-9a-f]+|[0-9A-F]+)$", 3.0),
-    ("letters", r"^[A-Za-z_+=/-]+$", 4.1),
-    ("mixed", r"", 3.7),
+#: Share of random windows that reach the limit; it is lower for letters alone, since long words and names come close.
+REACHED, REACHED_BY_LETTERS = 0.97, 0.75
+#: Alphabets of keys, their sizes and shares; the first one that holds the whole candidate counts.
+ALPHABETS = (
+    ("0-9", 10, REACHED), ("0-9a-f", 16, REACHED), ("0-9A-F", 16, REACHED),
+    ("a-z", 26, REACHED_BY_LETTERS), ("A-Z", 26, REACHED_BY_LETTERS), ("0-9a-z", 36, REACHED), ("0-9A-Z", 36, REACHED),
+    ("A-Za-z", 52, REACHED_BY_LETTERS), ("0-9A-Za-z", 62, REACHED),
 )
+SEPARATORS = "_+=/-"
 #: Harmless strings: UUIDs, alphabets and placeholders, package integrity hashes.
 ALLOW_LIST = (
     r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",
@@ -76,6 +79,14 @@ def _matches(text: Column, kind: str, order: int, pattern: str, group: int, leas
     return F.aggregate(pieces, start, step, lambda acc: acc["spans"])
 
 
+@lru_cache
+def entropy_limit(size: int, reached: float, window: int = WINDOW) -> float:
+    """Bits that the share ``reached`` of windows has, if drawn at random from an alphabet of this size."""
+    drawn = np.random.default_rng(0).integers(0, size, (20_000, window))
+    part = (drawn[:, :, None] == np.arange(size)).sum(1) / window
+    return float(np.quantile(-(part * np.log2(np.where(part > 0, part, 1))).sum(1), 1 - reached)) - 1e-9
+
+
 def _bits(count: Column) -> Column:
     return count * F.log2(F.greatest(count, F.lit(1)))
 
@@ -109,13 +120,28 @@ def _dense_range(token: Column, window: int, threshold: Column) -> Column:
                        lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last")))
 
 
+def _outside(run: Column, known: Column, window: int) -> Column:
+    """The parts of a run between format matches that a window fits into."""
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), run["kind_order"].alias("kind_order"), end.alias("end"), run["kind"].alias("kind"))
+
+    def step(acc: Column, k: Column) -> Column:
+        free = F.when(k["start"] - acc["at"] >= window, F.concat(acc["free"], F.array(span(acc["at"], k["start"]))))
+        return F.struct(F.greatest(acc["at"], k["end"]).alias("at"), F.coalesce(free, acc["free"]).alias("free"))
+
+    inside = F.filter(known, lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
+    start = F.struct(run["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("free"))
+    return F.aggregate(F.concat(inside, F.array(span(run["end"], run["end"]))), start, step, lambda acc: acc["free"])
+
+
 def _dense_spans(text: Column, candidates: Column, window: int, allow_list: tuple[str, ...]) -> Column:
     """Entropy spans of the candidate runs that no allow-list pattern matches."""
     def judge(c: Column) -> Column:
         token = F.substring(text, c["start"] + 1, c["end"] - c["start"])
         allowed = reduce(lambda a, b: a | b, (token.rlike(p) for p in allow_list), F.lit(False))
-        limit = F.coalesce(*(F.when(token.rlike(p), F.lit(bits)) for _, p, bits in CLASSES))
-        dense = F.when(~allowed, _dense_range(token, window, limit))
+        limit = F.coalesce(*(F.when(token.rlike(f"^[{letters}{more}]+$"), F.lit(entropy_limit(n + len(more), reached, window)))
+                             for more in ("", SEPARATORS) for letters, n, reached in ALPHABETS))
+        dense = F.when(~allowed, F.transform(F.array(limit), lambda bits: _dense_range(token, window, bits))[0])
         return F.struct((c["start"] + dense["first"] - 1).alias("start"), c["kind_order"].alias("kind_order"),
                         (c["start"] + dense["last"]).alias("end"), c["kind"].alias("kind"))
 
@@ -127,7 +153,7 @@ def find_secrets(docs: DataFrame, text: str = "text", window: int = WINDOW,
     """Add ``known`` and ``dense``, arrays of spans in code points (``end`` exclusive).
 
     ``known`` holds the format matches ordered by start, ``dense`` the runs
-    found by entropy alone that overlap none of them.  A null or empty text
+    found by entropy alone in what lies outside of them.  A null or empty text
     has no spans; all other columns and every row are kept.
     """
     body = whole_text(text)
@@ -136,7 +162,7 @@ def find_secrets(docs: DataFrame, text: str = "text", window: int = WINDOW,
              for i, kind in enumerate(FORMATS)]
     runs = F.when(body.rlike(CANDIDATE), _matches(body, "entropy", len(FORMATS), CANDIDATE, 0, window)).otherwise(none)
     docs = docs.withColumns({"known": F.array_sort(F.concat(*found)), "dense": runs})
-    fresh = F.filter("dense", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
+    fresh = F.flatten(F.transform("dense", lambda run: _outside(run, F.col("known"), window)))
     return docs.withColumn("dense", F.when(F.size("dense") > 0, _dense_spans(body, fresh, window, allow_list))
                            .otherwise(F.col("dense")))
 

@@ -49,6 +49,18 @@ def test_secret_spans_match_python(spark):
     assert [i for i in got if got[i].dense] == [8]  # random key found, UUID allowed
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):
+    random = np.random.default_rng(8)
+    alphabets = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+    keys = ["".join(random.choice(list(letters), 30)) for letters in alphabets for _ in range(20)]
+    plain = ["=" * 40, "2024-01-15/2024-02-15", "0" * 30, "ha" * 20, "usr/local/share/applications", "getUserAccountManagerFactory"]
+    after = "AKIA" + "Z9" * 8 + "/" + "wJq7rXUtnF3MI8K7MDvNGbPxRf1CYzEk5LAo0KHe"
+    frame = spark.createDataFrame([(i, f"my {t} here") for i, t in enumerate([*keys, *plain, after])], "doc_id long, text string")
+    *found, last = [r.dense for r in secrets.find_secrets(frame).orderBy("doc_id").collect()]
+    assert all(sum(map(bool, found[i:i + 20])) >= 18 for i in (0, 20, 40)) and not any(found[len(keys):])
+    assert len(last) == 1 and last[0].start in (23, 24) and last[0].end == 64
+
+
 def test_near_duplicate_groups_match_brute_force(docs):
     rows = docs.collect()
     sets = {}
