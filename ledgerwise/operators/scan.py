@@ -1,6 +1,6 @@
 """Distributed ordered scans.
 
-``ordered_scan`` computes running sums, row numbers, segment totals, ``lag``
+``ordered_scan`` computes running sums and maxima, row numbers, segment totals, ``lag``
 and ``lead`` over a total order, optionally restarting per segment (the
 ``PARTITION BY`` of a window).  A native Spark window needs every row of a
 segment in one task, and an unpartitioned window needs the whole table in one
@@ -33,6 +33,7 @@ _CONST_SEG = "__all"
 _SEG = "__seg"
 _RN = "__rn"
 _CNT = "__cnt"
+_MAX = "_m"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -51,6 +52,7 @@ def ordered_scan(
     partition_by: Sequence[str] = (),
     *,
     running_sums: Mapping[str, Column] | None = None,
+    running_max: Mapping[str, Column] | None = None,
     segment_sums: Mapping[str, Column] | None = None,
     lags: Mapping[str, Column] | None = None,
     leads: Mapping[str, Column] | None = None,
@@ -63,10 +65,13 @@ def ordered_scan(
     ``order_by`` must totally order the rows of each segment (add a unique
     tie-break), because running values follow row order.  Running sums use a
     ROWS frame from the segment start to the current row and are NULL while
-    every value so far is NULL, like SQL's ``SUM() OVER``.  ``lag`` and
-    ``lead`` read the neighbouring row of the same segment.
+    every value so far is NULL, like SQL's ``SUM() OVER``.  A running maximum
+    has the same frame; that of a struct which starts with the sort key is the
+    last known value.  ``lag`` and ``lead`` read the neighbouring row of the
+    same segment.
     """
     running_sums = dict(running_sums or {})
+    running_max = dict(running_max or {})
     segment_sums = dict(segment_sums or {})
     lags = dict(lags or {})
     leads = dict(leads or {})
@@ -75,7 +80,7 @@ def ordered_scan(
 
     segs = list(partition_by) if partition_by else [_CONST_SEG]
     hidden = {}
-    for prefix, spec in (("rs", running_sums), ("ss", segment_sums), ("lg", lags), ("ld", leads)):
+    for prefix, spec in (("rs", running_sums), ("rm", running_max), ("ss", segment_sums), ("lg", lags), ("ld", leads)):
         for i, (name, expr) in enumerate(spec.items()):
             hidden[(prefix, name)] = (f"__{prefix}{i}", expr)
     base = df.select("*", *[expr.alias(col) for col, expr in hidden.values()])
@@ -100,6 +105,8 @@ def ordered_scan(
         v = F.col(h("rs", name))
         local_cols += [F.sum(v).over(w_run).alias(h("rs", name) + "_s"),
                        F.count(v).over(w_run).alias(h("rs", name) + "_c")]
+    for name in running_max:
+        local_cols.append(F.max(F.col(h("rm", name))).over(w_run).alias(h("rm", name) + _MAX))
     for name in segment_sums:
         v = F.col(h("ss", name))
         local_cols += [F.sum(v).over(w_all).alias(h("ss", name) + "_s"),
@@ -114,7 +121,8 @@ def ordered_scan(
     # Per range, in one pass: the first segment's head row and the last segment's tail row.
     head_fields = [_SEG, _CNT] + [h("ss", n) + sfx for n in segment_sums for sfx in ("_s", "_c")] \
         + [h("ld", n) for n in leads]
-    tail_fields = [_SEG, _CNT] + [h("rs", n) + sfx for n in running_sums for sfx in ("_s", "_c")] \
+    maxima = [h("rm", n) + _MAX for n in running_max]
+    tail_fields = [_SEG, _CNT] + maxima + [h("rs", n) + sfx for n in running_sums for sfx in ("_s", "_c")] \
         + [h("ss", n) + sfx for n in segment_sums for sfx in ("_s", "_c")] + [h("lg", n) for n in lags]
     is_head, is_tail = F.col(_RN) == 1, F.col(_RN) == F.col(_CNT)
     bounds = local.where(is_head | is_tail).groupBy(PART).agg(
@@ -122,7 +130,7 @@ def ordered_scan(
         F.max_by(F.struct(*tail_fields), F.when(is_tail, F.col(_SEG))).alias("t"))
 
     carry = _carries(bounds, head_fields, tail_fields,
-                     before_fields=[_CNT] + [h("rs", n) + sfx for n in running_sums for sfx in ("_s", "_c")]
+                     before_fields=[_CNT] + maxima + [h("rs", n) + sfx for n in running_sums for sfx in ("_s", "_c")]
                      + [h("ss", n) + sfx for n in segment_sums for sfx in ("_s", "_c")],
                      after_fields=[_CNT] + [h("ss", n) + sfx for n in segment_sums for sfx in ("_s", "_c")],
                      lag_fields=[h("lg", n) for n in lags], lead_fields=[h("ld", n) for n in leads])
@@ -146,6 +154,9 @@ def ordered_scan(
         s, c = h("rs", name) + "_s", h("rs", name) + "_c"
         total = F.coalesce(F.col(s), F.lit(0)) + before(s)
         results.append(F.when(F.col(c) + before(c) > 0, total).cast(local.schema[s].dataType).alias(name))
+    for name in running_max:
+        m = h("rm", name) + _MAX
+        results.append(F.greatest(F.col(m), F.when(first, F.col("cb_" + m))).alias(name))
     for name in segment_sums:
         s, c = h("ss", name) + "_s", h("ss", name) + "_c"
         total = F.coalesce(F.col(s), F.lit(0)) + before(s) + after(s)
@@ -170,7 +181,7 @@ def _carries(bounds: DataFrame, head_fields, tail_fields, before_fields, after_f
     ranges, whatever the data size), so it is gathered on the driver, combined
     in range order and returned as a small table for a broadcast join.
 
-    * ``cb_*``: sums of the earlier ranges whose last segment is this range's first;
+    * ``cb_*``: sums (or maxima) of the earlier ranges whose last segment is this range's first;
     * ``ca_*``: sums of the later ranges whose first segment is this range's last;
     * ``cl_*``: the last row of the previous range, when it ends this range's first segment;
     * ``cn_*``: the first row of the next range, when it starts this range's last segment.
@@ -193,7 +204,10 @@ def _carries(bounds: DataFrame, head_fields, tail_fields, before_fields, after_f
     segs_t = [tuple(tl[_SEG]) for tl in tails]
 
     def add(acc, row, names):
-        return [a if row[f] is None else (row[f] if a is None else a + row[f]) for a, f in zip(acc, names)]
+        def both(f, a, b):
+            return max(a, b) if f.endswith(_MAX) else a + b
+
+        return [a if row[f] is None else (row[f] if a is None else both(f, a, row[f])) for a, f in zip(acc, names)]
 
     before = []
     open_sums: dict = {}

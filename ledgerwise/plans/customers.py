@@ -334,6 +334,38 @@ def customer_ledger_aging(spark: SparkSession, source, as_of: date = date(2016,
     return conform(out, "customer_id bigint, customer_name string, age_0_30 decimal(38,2), age_31_60 decimal(38,2), "
                         "age_61_90 decimal(38,2), age_over_90 decimal(38,2), balance decimal(38,2)")
 
+
+def customer_cohort_retention(spark: SparkSession, source) -> DataFrame:
+    """Per month of first purchase, how many of its customers are invoiced again in each later month.
+
+    Invoices collapse to one row per customer and month before the shuffle,
+    so at most as many rows as there are calendar months meet per customer.
+    """
+    month = F.year("invoice_date") * 12 + F.month("invoice_date") - 1
+    active = tables_of(spark, source).invoices.select("customer_id", month.alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    counted = active.withColumn("cohort", first).groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    # Every customer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    out = counted.withColumn("cohort_size", size).withColumns({
+        "cohort_month": F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)),
+        "retention": F.col("active_customers") / F.col("cohort_size")})
+    return conform(out, "cohort_month date, months_since int, cohort_size bigint, active_customers bigint, retention double")
+
+
+def customer_trailing_sales(spark: SparkSession, source, days: int = 28) -> DataFrame:
+    """Each customer's revenue per invoice day and over the ``days`` calendar days up to it.
+
+    Lines are summed per customer and day first, so the window of a customer
+    has one row per calendar day at most, however many lines it has.
+    """
+    daily = invoice_revenue(tables_of(spark, source)).groupBy("customer_id", "invoice_date").agg(F.sum("revenue").alias("day_sales"))
+    recent = Window.partitionBy("customer_id").orderBy(F.unix_date("invoice_date")).rangeBetween(1 - days, Window.currentRow)
+    return conform(daily.withColumn("trailing_sales", F.sum("day_sales").over(recent)),
+                   "customer_id bigint, invoice_date date, day_sales decimal(38,2), trailing_sales decimal(38,2)")
+
+
 # DuckDB SQL stating each report's result; the tests compare the reports with it.
 CUSTOMER_ORDER_SPEND_RANK_SQL = "WITH " + ORDER_VALUES_SQL + """,
 tot AS (SELECT customer_id, sum(v) AS total_spent FROM ord GROUP BY customer_id)
@@ -498,3 +530,18 @@ SELECT t.customer_id, a.customer_name,
 FROM customer_transactions t JOIN customer_accounts a ON t.customer_id = a.customer_id
 WHERE t.transaction_date <= DATE '2016-05-31'
 GROUP BY t.customer_id, a.customer_name"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT customer_id, date_trunc('month', invoice_date)::DATE AS month FROM invoices),
+first AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+size AS (SELECT cohort_month, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, cohort_size,
+       count(*) AS active_customers, count(*) / cohort_size AS retention
+FROM active JOIN first USING (customer_id) JOIN size USING (cohort_month) GROUP BY cohort_month, month, cohort_size"""
+
+CUSTOMER_TRAILING_SALES_SQL = "WITH " + REVENUE_LINES_SQL + """,
+daily AS (SELECT customer_id, invoice_date, sum(extended_price) AS s FROM rev GROUP BY ALL)
+SELECT customer_id, invoice_date, CAST(s AS DECIMAL(38,2)) AS day_sales,
+       CAST(sum(s) OVER (PARTITION BY customer_id ORDER BY invoice_date
+                         RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS trailing_sales
+FROM daily"""

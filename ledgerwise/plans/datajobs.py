@@ -14,7 +14,7 @@ from datetime import datetime, time, timedelta, timezone
 from functools import partial
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,6 +78,31 @@ def current_invoice_lines(spark: SparkSession, source, target_dir: str | None =
     return conform(spark.read.parquet(path), INVOICE_LINE_COLUMNS)
 
 
+LINE_HISTORY = ("invoice_line_id bigint, version bigint, invoice_id bigint, stock_item_id bigint, description string, quantity int, "
+                "unit_price decimal(18,2), extended_price decimal(18,2), line_profit decimal(18,2), valid_from timestamp, "
+                "valid_to timestamp, is_current boolean")
+
+
+def invoice_line_history(spark: SparkSession, source, target_dir: str | None = None) -> DataFrame:
+    """Write every version of every invoice line with the time it was valid, and return the table.
+
+    Re-sent copies collapse before the shuffle, so a window only holds the real
+    versions of one line.  A rerun writes a new snapshot, which replaces the
+    history for readers.
+    """
+    versions = tables_of(spark, source).invoice_lines.dropDuplicates([LINE_KEY, VERSION])
+    by_time = Window.partitionBy(LINE_KEY).orderBy(VERSION)
+    dated = versions.withColumns({"version": F.row_number().over(by_time), "valid_from": F.col(VERSION),
+                                  "valid_to": F.lead(VERSION).over(by_time)}).withColumn("is_current", F.col("valid_to").isNull())
+    path = write_snapshot(conform(dated, LINE_HISTORY), target_dir or work_dir(spark, "invoice_line_history"))
+    return conform(spark.read.parquet(path), LINE_HISTORY)
+
+
+def lines_known_at(history: DataFrame, moment: datetime) -> DataFrame:
+    """The invoice lines as they were known at a moment."""
+    return history.where((F.col("valid_from") <= F.lit(moment)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment))))
+
+
 def quarantine_invoice_lines(spark: SparkSession, source, target_dir: str | None = None) -> DataFrame:
     """Split current lines into a clean table and a quarantine of lines with a missing invoice or item.
 
@@ -267,3 +292,10 @@ SELECT l.invoice_line_id, l.invoice_id, i.invoice_date, i.customer_id, a.custome
 FROM cur l JOIN invoices i ON l.invoice_id = i.invoice_id
 LEFT JOIN customer_accounts a ON i.customer_id = a.customer_id
 LEFT JOIN stock_items s ON l.stock_item_id = s.stock_item_id"""
+
+INVOICE_LINE_HISTORY_SQL = """
+SELECT invoice_line_id, row_number() OVER line AS version, invoice_id, stock_item_id, description, quantity, unit_price,
+       extended_price, line_profit, last_edited_when AS valid_from, lead(last_edited_when) OVER line AS valid_to,
+       lead(last_edited_when) OVER line IS NULL AS is_current
+FROM (SELECT DISTINCT ON (invoice_line_id, last_edited_when) * FROM invoice_lines)
+WINDOW line AS (PARTITION BY invoice_line_id ORDER BY last_edited_when)"""

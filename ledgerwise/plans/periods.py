@@ -161,6 +161,22 @@ def monthly_sales_overview(spark: SparkSession, source) -> DataFrame:
                         "next_month_sales decimal(38,2), running_total decimal(38,2), change_pct double")
 
 
+def order_fulfilment_rate(spark: SparkSession, source) -> DataFrame:
+    """Per month of order date, the share of ordered units that was picked, and the orders with backorders.
+
+    Lines are summed per order before the join, so orders without lines count too.
+    """
+    t = tables_of(spark, source)
+    units = t.order_lines.groupBy("order_id").agg(F.sum("quantity").alias("ordered"), F.sum("picked_quantity").alias("picked"))
+    orders = t.customer_orders.select("order_id", "order_date", "is_undersupply_backordered").join(units, "order_id", "left")
+    monthly = orders.groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")).agg(
+        F.coalesce(F.sum("ordered"), F.lit(0)).alias("ordered_units"), F.coalesce(F.sum("picked"), F.lit(0)).alias("picked_units"),
+        F.count_if("is_undersupply_backordered").alias("backordered_orders"))
+    return conform(monthly.withColumn("fulfilment_rate", F.try_divide("picked_units", "ordered_units")),
+                   "order_year int, order_month int, ordered_units bigint, picked_units bigint, fulfilment_rate double, "
+                   "backordered_orders bigint")
+
+
 # DuckDB SQL stating each report's result; the tests compare the reports with it.
 MONTHLY_ORDER_SALES_SQL = "WITH " + ORDER_VALUES_SQL + """
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
@@ -231,3 +247,11 @@ SELECT CAST(y AS INTEGER) AS sales_year, CAST(m AS INTEGER) AS sales_month, CAST
          CAST((s - lag(s) OVER (ORDER BY y, m)) * 100 AS DOUBLE) / CAST(lag(s) OVER (ORDER BY y, m) AS DOUBLE)
        END AS change_pct
 FROM monthly"""
+
+ORDER_FULFILMENT_RATE_SQL = """
+SELECT year(order_date)::INT AS order_year, month(order_date)::INT AS order_month, coalesce(sum(ordered), 0)::BIGINT AS ordered_units,
+       coalesce(sum(picked), 0)::BIGINT AS picked_units, sum(picked) / nullif(sum(ordered), 0) AS fulfilment_rate,
+       count(*) FILTER (is_undersupply_backordered) AS backordered_orders
+FROM customer_orders LEFT JOIN (
+  SELECT order_id, sum(quantity) AS ordered, sum(picked_quantity) AS picked FROM order_lines GROUP BY 1
+) USING (order_id) GROUP BY 1, 2"""

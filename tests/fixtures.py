@@ -36,3 +36,8 @@ def account(customer_id, name):
     return dict(customer_id=customer_id, customer_name=name, bill_to_customer_id=customer_id,
                 delivery_city_id=1, account_opened_date=date(2012, 1, 1), is_on_credit_hold=False,
                 phone_number="000")
+
+
+def entry(entry_id, customer_id, day, amount, kind="Invoice", invoice_id=None):
+    return dict(customer_transaction_id=entry_id, customer_id=customer_id, transaction_date=day, transaction_amount=D(amount),
+                transaction_type=kind, invoice_id=invoice_id, is_finalized=True, last_edited_when=TS0)

@@ -14,6 +14,7 @@ from tests.conftest import data_dir, duck_connection
 
 JOBS = [
     ("current_invoice_lines", datajobs.current_invoice_lines, datajobs.CURRENT_INVOICE_LINES_SQL),
+    ("invoice_line_history", datajobs.invoice_line_history, datajobs.INVOICE_LINE_HISTORY_SQL),
     ("quarantine_invoice_lines", datajobs.quarantine_invoice_lines, datajobs.QUARANTINE_INVOICE_LINES_SQL),
     ("validate_reference_keys", datajobs.validate_reference_keys, datajobs.VALIDATE_REFERENCE_KEYS_SQL),
     ("build_invoice_sales_facts", datajobs.build_invoice_sales_facts, datajobs.BUILD_INVOICE_SALES_FACTS_SQL),

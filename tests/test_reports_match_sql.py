@@ -7,11 +7,11 @@ the small tables with NULLs, repeated rows and repeated keys.
 
 import pytest
 
-from ledgerwise.plans import customers, geography, periods, products, purchasing, salespeople
+from ledgerwise.plans import customers, demand, geography, ledger, periods, products, purchasing, salespeople
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_connection
 
-MODULES = [customers, geography, periods, products, purchasing, salespeople]
+MODULES = [customers, demand, geography, ledger, periods, products, purchasing, salespeople]
 
 
 def _pairs():
