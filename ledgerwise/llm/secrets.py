@@ -91,14 +91,18 @@ def _bits(count: Column) -> Column:
     return count * F.log2(F.greatest(count, F.lit(1)))
 
 
-def _dense_range(token: Column, window: int, threshold: Column) -> Column:
+def _once(value: Column, use) -> Column:
+    """Evaluate ``value`` once and pass it to ``use``, which may read it for every character."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _dense_range(codes: Column, window: int, threshold: Column) -> Column:
     """First and last character (1-based) of the windows that reach the threshold, or nulls.
 
-    ``mass`` is the sum of c log2 c over the window's character counts c; the
-    window's entropy is log2(window) - mass / window.
+    ``codes`` are the characters' codes from ``FIRST_CODE`` on.  ``mass`` is
+    the sum of c log2 c over the window's character counts c; the window's
+    entropy is log2(window) - mass / window.
     """
-    codes = F.transform(F.split(token, ""), lambda c: F.ascii(c) - FIRST_CODE)
-
     def step(acc: Column, i: Column) -> Column:
         add = F.element_at(codes, i)
         drop = F.when(i > window, F.element_at(codes, F.greatest(i - window, F.lit(1)))).otherwise(-1)
@@ -116,7 +120,7 @@ def _dense_range(token: Column, window: int, threshold: Column) -> Column:
 
     start = F.struct(F.array_repeat(F.lit(0), LAST_CODE - FIRST_CODE + 1).alias("counts"), F.lit(0.0).alias("mass"),
                      F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(token)), start, step,
+    return F.aggregate(F.sequence(F.lit(1), F.size(codes)), start, step,
                        lambda acc: F.struct(acc["first"].alias("first"), acc["last"].alias("last")))
 
 
@@ -137,13 +141,17 @@ def _outside(run: Column, known: Column, window: int) -> Column:
 def _dense_spans(text: Column, candidates: Column, window: int, allow_list: tuple[str, ...]) -> Column:
     """Entropy spans of the candidate runs that no allow-list pattern matches."""
     def judge(c: Column) -> Column:
-        token = F.substring(text, c["start"] + 1, c["end"] - c["start"])
+        return _once(F.substring(text, c["start"] + 1, c["end"] - c["start"]), lambda token: dense_part(c, token))
+
+    def dense_part(c: Column, token: Column) -> Column:
+        codes = F.transform(F.split(token, ""), lambda letter: F.ascii(letter) - FIRST_CODE)
         allowed = reduce(lambda a, b: a | b, (token.rlike(p) for p in allow_list), F.lit(False))
         limit = F.coalesce(*(F.when(token.rlike(f"^[{letters}{more}]+$"), F.lit(entropy_limit(n + len(more), reached, window)))
                              for more in ("", SEPARATORS) for letters, n, reached in ALPHABETS))
-        dense = F.when(~allowed, F.transform(F.array(limit), lambda bits: _dense_range(token, window, bits))[0])
-        return F.struct((c["start"] + dense["first"] - 1).alias("start"), c["kind_order"].alias("kind_order"),
-                        (c["start"] + dense["last"]).alias("end"), c["kind"].alias("kind"))
+        found = F.when(~allowed, _once(limit, lambda bits: _once(codes, lambda known: _dense_range(known, window, bits))))
+        return _once(found, lambda dense: F.struct(
+            (c["start"] + dense["first"] - 1).alias("start"), c["kind_order"].alias("kind_order"),
+            (c["start"] + dense["last"]).alias("end"), c["kind"].alias("kind")))
 
     return F.filter(F.transform(candidates, judge), lambda s: s["start"].isNotNull())
 
@@ -154,7 +162,8 @@ def find_secrets(docs: DataFrame, text: str = "text", window: int = WINDOW,
 
     ``known`` holds the format matches ordered by start, ``dense`` the runs
     found by entropy alone in what lies outside of them.  A null or empty text
-    has no spans; all other columns and every row are kept.
+    has no spans.  Every row and all other columns are kept; columns named
+    ``known`` or ``dense`` are replaced.
     """
     body = whole_text(text)
     none = F.array().cast(f"array<{SPAN}>")

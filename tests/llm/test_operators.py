@@ -6,6 +6,7 @@ All texts, credentials and personal data here are made up for the tests.
 import math
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -221,3 +222,14 @@ def test_top_k_matches_brute_force(spark):
     lambda d: language_model.score_documents(d, language_model.train(d))])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_a_token_of_100000_characters_is_scanned_in_seconds(spark):
+    random = np.random.default_rng(9)
+    image = "".join(random.choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 100_000))
+    frame = spark.createDataFrame([(1, f"data {image} end")], "doc_id long, text string")
+    secrets.find_secrets(frame.filter("doc_id = 0")).collect()
+    started = time.monotonic()
+    span, = secrets.find_secrets(frame).first().dense
+    assert time.monotonic() - started < 60
+    assert 5 <= span.start < 200 and 99_800 < span.end <= 100_005
