@@ -17,6 +17,8 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache, partial
+from secrets import token_bytes
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,9 @@ NAMES = {"male": ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Jonas", "K
          "female": ("Alice", "Clara", "Diana", "Emma", "Frida", "Helena", "Julia", "Laura", "Maria", "Nora", "Olivia", "Sofia")}
 SYLLABLES = ("ba", "den", "fo", "gar", "hol", "ke", "lin", "mo", "ner", "ros", "sta", "ver", "wal", "zan", "ti", "mar")
 MAX_DRAWS = 20
+#: How many values drawn again are sent to every worker, about 100 bytes each.
+MOST_SHARED = 200_000
+DRAWS = "array<struct<kind:string,value:string,draw:int>>"
 
 
 def _find_names(text: str) -> list[tuple[int, int, str, str]]:
@@ -109,7 +114,7 @@ def surrogate(kind: str, value: str, secret: bytes, draw: int = 0) -> str:
 
 
 def _distinct_surrogates(values: DataFrame, secret: bytes) -> DataFrame:
-    """One surrogate per (kind, value), different from all others and from every real value."""
+    """One surrogate and its ``draw`` per (kind, value), different from all others and from every real value."""
     draw_one = F.udf(lambda kind, value, draw: surrogate(kind, value, secret, draw), "string", useArrow=True)
     drawn = saved(values.withColumn("draw", F.lit(0)).withColumn("surrogate", draw_one("kind", "value", "draw")), "surrogates")
     for _ in range(MAX_DRAWS):
@@ -119,53 +124,78 @@ def _distinct_surrogates(values: DataFrame, secret: bytes) -> DataFrame:
         real = drawn.join(values.select(F.col("value").alias("surrogate")).distinct(), "surrogate", "left_semi").select("kind", "value")
         again = saved(taken.union(real).distinct().withColumn("_again", F.lit(True)), "collisions")
         if again.isEmpty():
-            return drawn.select("kind", "value", "surrogate")
+            return drawn
         retry = drawn.join(again, ["kind", "value"], "left").withColumn("draw", F.col("draw") + F.coalesce(F.col("_again").cast("int"), F.lit(0)))
         fresh = retry.filter("_again").drop("surrogate", "_again").withColumn("surrogate", draw_one("kind", "value", "draw"))
         drawn = saved(retry.filter("_again is null").drop("_again").unionByName(fresh), "surrogates")
     raise ValueError(f"some values have no surrogate of their own after {MAX_DRAWS} draws")
 
 
-def replace_personal_data(docs: DataFrame, secret: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+def replace_personal_data(docs: DataFrame, secret: bytes, key: str = "doc_id", text: str = "text",
+                          most_shared: int = MOST_SHARED) -> DataFrame:
     """Replace personal data in ``text`` and add ``replaced``, the number of replacements.
 
-    A first and a last name count as two.
-    The same value gets the same surrogate in all rows.  Every row and other
-    column stays; null texts stay null.
-    """
-    row = F.xxhash64(F.col(key), F.col(text))
+    A first and a last name count as two.  The same value gets the same
+    surrogate in all rows.  Every row and other column stays, except one that
+    is called ``replaced``; null texts stay null.
 
+    A surrogate follows from the secret and the value, so the texts are read
+    twice and never shuffled.  Only values that were drawn again must be told to the
+    workers.  Up to ``most_shared`` of them go to all; beyond that, each row is
+    joined with those it holds.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            spans = [(r, *s) for r, t in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist())
+            spans = [(r, *s[2:]) for r, t in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist())
                      for s in find_personal_data(t or "")]
-            columns = list(zip(*spans)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string()))],
-                ["row", "start", "end", "kind", "value"])
+            columns = list(zip(*dict.fromkeys(spans))) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.string(), pa.string()))],
+                                             ["row", "kind", "value"])
 
+    row = F.xxhash64(F.col(key), F.col(text))
     found = saved(docs.select(row.alias("row"), F.col(text).alias("text")).mapInArrow(
-        find, "row long, start int, end int, kind string, value string").distinct(), "personal-data")
-    named = _distinct_surrogates(saved(found.select("kind", "value").distinct(), "values"), secret)
-    spans = saved(found.join(named, ["kind", "value"]).groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "surrogate"))).alias("_spans")), "spans").withColumnRenamed("row", "_row")
-    body, listed = F.col(text), F.col("_spans")
-    pieces = F.transform(listed, lambda s, i: F.concat(
-        F.substring(body, F.when(i > 0, F.get(listed, i - 1)["end"]).otherwise(0) + 1,
-                    s["start"] - F.when(i > 0, F.get(listed, i - 1)["end"]).otherwise(0)), s["surrogate"]))
-    rest = F.substring(body, F.element_at(listed, -1)["end"] + 1, F.length(body))
-    return docs.withColumn("_row", row).join(spans, "_row", "left").withColumns({
-        text: F.when(listed.isNull(), body).otherwise(F.concat(F.array_join(pieces, ""), rest)),
-        "replaced": F.when(listed.isNull(), 0).otherwise(F.size(listed)),
-    }).drop("_row", "_spans")
+        find, "row long, kind string, value string").distinct(), "personal-data")
+    again = saved(_distinct_surrogates(saved(found.select("kind", "value").distinct(), "values"), secret).filter("draw > 0").select(
+        "kind", "value", "draw"), "drawn-again")
+    few = again.count() <= most_shared
+    shared = {(kind, value): draw for kind, value, draw in again.collect()} if few else {}
+    known = docs.sparkSession.sparkContext.broadcast(shared)
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        surrogates = lru_cache(maxsize=100_000)(partial(surrogate, secret=secret))
+        for batch in slices(batches, "text"):
+            texts, counts = [], []
+            own = batch.column("draws").to_pylist()
+            for body, draws in zip(batch.column("text").to_pylist(), own):
+                redrawn = {(d["kind"], d["value"]): d["draw"] for d in draws or ()} or known.value
+                parts, end = [], 0
+                spans = find_personal_data(body or "")
+                for start, stop, kind, value in spans:
+                    parts += body[end:start], surrogates(kind, value, draw=redrawn.get((kind, value), 0))
+                    end = stop
+                texts.append("".join([*parts, body[end:]]) if spans else body)
+                counts.append(len(spans))
+            yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string()), pa.array(counts, pa.int32())],
+                                             ["rest", "text", "replaced"])
+
+    kept = [c for c in docs.columns if c != "replaced"]
+    whole = docs.select(F.struct(*(c for c in kept if c != text)).alias("rest"), F.col(text).alias("text"), row.alias("row"))
+    if few:
+        whole = whole.withColumn("draws", F.lit(None).cast(DRAWS))
+    else:
+        lists = found.join(again, ["kind", "value"]).groupBy("row").agg(F.collect_list(F.struct("kind", "value", "draw")).alias("draws"))
+        whole = whole.join(lists, "row", "left")
+    whole = whole.drop("row")
+    replaced = whole.mapInArrow(replace, whole.select("rest", "text").schema.add("replaced", "integer"))
+    return replaced.select(*(F.col("text").alias(c) if c == text else F.col(f"rest.`{c}`") for c in kept), "replaced")
 
 
 def surrogate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced.
 
-    The key comes from the setting ``ledgerwise.surrogate.key``; without it a
-    fixed one is used, which keeps reruns equal but is no secret.
+    The secret comes from the setting ``ledgerwise.surrogate.key``.  Without it
+    every run draws its own, so surrogates can't be guessed, but differ from run to run.
     """
-    secret = spark.conf.get("ledgerwise.surrogate.key", "ledgerwise").encode()
+    setting = spark.conf.get("ledgerwise.surrogate.key", None)
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, secret).select("doc_id", "replaced", "text")
+    return replace_personal_data(docs, setting.encode() if setting else token_bytes(32)).select("doc_id", "replaced", "text")

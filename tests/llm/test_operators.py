@@ -233,3 +233,13 @@ def test_a_token_of_100000_characters_is_scanned_in_seconds(spark):
     span, = secrets.find_secrets(frame).first().dense
     assert time.monotonic() - started < 60
     assert 5 <= span.start < 200 and 99_800 < span.end <= 100_005
+
+
+def test_surrogates_agree_however_draws_are_shared(spark):
+    names = [f"Name{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(60)]  # more first names than there are to draw from
+    rows = [(i, f"Mr {name} Berg wrote, and Mr {name} Berg called 555-123-{i:04d}.", i, -i) for i, name in enumerate(names)]
+    frame = spark.createDataFrame([*rows, (99, None, 1, 2), (99, None, 1, 2)], "doc_id long, text string, row int, _spans int")
+    sent, joined = (surrogates.replace_personal_data(frame, b"test key", most_shared=n).orderBy("doc_id").collect() for n in (1000, 0))
+    assert sent == joined and [r[2:4] for r in sent[:60]] == [(i, -i) for i in range(60)]
+    first = [re.findall(r"Mr (\w+) ", r.text) for r in sent[:60]]
+    assert all(a == b for a, b in first) and len({a for a, _ in first}) == 60 and {r.replaced for r in sent[:60]} == {5}
