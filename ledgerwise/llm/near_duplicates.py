@@ -11,8 +11,8 @@ and the number of (mostly empty) subsets a set may leave out, by size band.
 Sets that share an index entry are compared: by size, by a sketch that bounds
 their difference from below, and then exactly.  Not all pairs of an entry
 are: links are only needed until its sets are connected.  First every set is
-compared with one pivot per entry, then with another, and in the end the sets of
-an entry that are still apart are compared in tiles, which only let likely pairs out.
+compared with the pivot of each of its entries, the set that shares most, then with another, and in the
+end the sets of an entry that are still apart are compared in tiles, which only let likely pairs out.
 """
 
 from __future__ import annotations
@@ -23,9 +23,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from ledgerwise.llm.common import mix64, read, saved, slices, word_hashes
 from ledgerwise.llm.components import connected_components
@@ -33,7 +32,7 @@ from ledgerwise.llm.components import connected_components
 BAND_GROWTH = 1.6
 #: What an expected empty subset costs, counted in index entries: all sets of its band meet there.
 EMPTY_COST = 1000
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 1
 TILE_SETS = 1000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -90,7 +89,8 @@ def index_entries(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[
     low, high = (hashes & np.uint64(0xFFFFFFFF)).astype(np.float64), (hashes >> np.uint64(32)).astype(np.float64)
     owner = np.repeat(np.arange(len(size)), size)
     out: list[tuple[np.ndarray, np.ndarray]] = []
-    for ahead in (0, 1):  # as the larger set of a pair, and as the smaller one of a pair in the next band
+    # As the larger set of a pair, and as the smaller one of a pair in a band above.
+    for ahead in range(1 + math.ceil(math.log(100 / percent, BAND_GROWTH))):
         for number in np.unique(home[size > 0]) + ahead:
             start, segments, neighbours, spare = band(int(number), percent)
             member = (home + ahead == number) & (size > 0)
@@ -189,28 +189,39 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ``percent``.  Texts without words (null, empty or blank) link with nothing.
     Equal texts always share a component.  Keys should be unique.
     """
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def nodes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """One number per set: equal sets, equal sums."""
+        running = np.append(np.zeros(1, np.uint64), np.cumsum(mix64(hashes + GOLDEN), dtype=np.uint64))
+        return (running[first[1:]] - running[first[:-1]]).view(np.int64)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             hashes, first = shingle_sets(batch.column(text), words)
             size = np.diff(first)
-            running = np.append(np.zeros(1, np.uint64), np.cumsum(mix64(hashes + GOLDEN), dtype=np.uint64))
-            node = (running[first[1:]] - running[first[:-1]]).view(np.int64)  # equal sets, equal sums
-            owner, entries = index_entries(hashes, first, percent)
-            order = np.argsort(owner, kind="stable")
-            offsets = np.searchsorted(owner[order], np.arange(len(size) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(entries[order].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), pa.array(size, pa.int64()), pa.array(node, mask=size == 0), lists, sketches(hashes, first)],
-                [key, "n_shingles", "node", "entries", "sketch"])
+                [batch.column(key), pa.array(size, pa.int64()), pa.array(nodes(hashes, first), mask=size == 0), sketches(hashes, first)],
+                [key, "n_shingles", "node", "sketch"])
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # a task lists the entries of equal sets once
+        for batch in slices(batches, text):
+            hashes, first = shingle_sets(batch.column(text), words)
+            node = nodes(hashes, first)
+            owner, entries = index_entries(hashes, first, percent)
+            fresh = np.zeros(len(node), bool)
+            fresh[np.unique(node, return_index=True)[1]] = True
+            fresh &= [n not in seen for n in node.tolist()]
+            seen.update(node[fresh].tolist())
+            listed = fresh[owner]
+            yield pa.RecordBatch.from_arrays([pa.array(entries[listed].view(np.int64)), pa.array(node[owner[listed]])], ["entry", "node"])
 
-    schema = docs.select(key).schema.add("n_shingles", "long").add("node", "long").add(
-        "entries", ArrayType(LongType())).add("sketch", "binary")
     source = docs.select(key, text)
-    sets = saved(source.mapInArrow(index, schema), "shingle-sets")
+    schema = docs.select(key).schema.add("n_shingles", "long").add("node", "long").add("sketch", "binary")
+    sets = saved(source.mapInArrow(describe, schema), "shingle-sets")
     keys = saved(sets.filter("node is not null").groupBy("node").agg(
         F.min(key).alias("_key"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "distinct-sets")
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame, keys: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar; sizes and sketches are compared before any text is fetched."""
         def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -218,7 +229,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                         zip(*(batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "n_a", "n_b")))]
                 yield batch.select(["a", "b", "key_a", "key_b"]).filter(pa.array(good, pa.bool_()))
 
-        sized = pairs.join(keys.toDF("a", "key_a", "n_a", "sketch_a"), "a").join(keys.toDF("b", "key_b", "n_b", "sketch_b"), "b")
+        by_node = keys.hint("merge")  # grows with the documents, so it is never sent to all tasks
+        sized = pairs.join(by_node.toDF("a", "key_a", "n_a", "sketch_a"), "a").join(by_node.toDF("b", "key_b", "n_b", "sketch_b"), "b")
         sized = sized.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         sized = saved(sized.mapInArrow(close, sized.select("a", "b", "key_a", "key_b").schema), "pairs")
         wanted = sized.select(F.col("key_a").alias(key)).union(sized.select("key_b")).distinct()
@@ -232,11 +244,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         return saved(sized.join(texts.toDF("key_a", "text_a"), "key_a").join(texts.toDF("key_b", "text_b"), "key_b").select(
             "a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long"), "links")
 
-    entries = sets.filter("node is not null").select("node", F.explode("entries").alias("entry"))
-    shared = saved(entries.groupBy("entry").agg(F.min("node").alias("pivot"), F.max("node").alias("_last")).filter(
-        "pivot != _last").drop("_last"), "shared-entries")
-    members = saved(entries.join(shared, "entry"), "members")
-    links = verified(members.filter("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
+    # One shuffle brings the sets of an entry together; most entries have a single set and end there.
+    by_entry = Window.partitionBy("entry").orderBy("node")
+    others = {"_next": F.lead("node").over(by_entry), "_first": F.first("node").over(by_entry)}
+    members = saved(source.mapInArrow(index, "entry long, node long").withColumns(others).filter(
+        "_next is null and _first != node or _next != node").select("entry", "node"), "members")
+    # The original of many near copies shares more entries than they do, so it is the best pivot.
+    weighed = saved(members.join(members.groupBy("node").agg(F.count("*").alias("weight")), "node"), "weighed-members")
+    best = F.first("node").over(Window.partitionBy("entry").orderBy(F.desc("weight"), "node"))
+    members = saved(weighed.select("entry", "node", best.alias("pivot")), "members")
+    links = verified(members.filter("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), keys)
     roots = connected_components(links)
 
     def apart(members: DataFrame) -> DataFrame:
@@ -251,6 +268,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         members = apart(members)
         if members.isEmpty():
             break
+        if not turn:  # what is left to compare
+            left = saved(keys.join(members.select("node").distinct(), "node", "left_semi"), "sets-left")
         if turn < PIVOT_ROUNDS:
             others = members.toDF("entry", "b", "root_b")
             pick = F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("p")
@@ -258,12 +277,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
             pairs = others.join(pivots, "entry").filter("root_a != root_b")
         else:
             tiles = saved(members.groupBy("entry").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("tiles")), "tiles")
-            placed = members.join(tiles, "entry").join(keys.select("node", "n", "sketch"), "node").withColumn(
+            placed = members.join(tiles, "entry").join(left.select("node", "n", "sketch").hint("merge"), "node").withColumn(
                 "tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
             paired = placed.withColumn("u", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
                 "entry", F.least("tile", "u").alias("i"), F.greatest("tile", "u").alias("j"), "tile", "node", "root", "n", "sketch")
             pairs = paired.groupBy("entry", "i", "j").applyInArrow(lambda t: close_pairs(t, percent), "a long, b long")
-        found = verified(pairs.select("a", "b").distinct())
+        found = verified(pairs.select("a", "b").distinct(), left)
         links = links.unionByName(found)
         roots = connected_components(links)
 

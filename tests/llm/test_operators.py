@@ -243,3 +243,9 @@ def test_surrogates_agree_however_draws_are_shared(spark):
     assert sent == joined and [r[2:4] for r in sent[:60]] == [(i, -i) for i in range(60)]
     first = [re.findall(r"Mr (\w+) ", r.text) for r in sent[:60]]
     assert all(a == b for a, b in first) and len({a for a, _ in first}) == 60 and {r.replaced for r in sent[:60]} == {5}
+
+
+def test_sets_of_very_different_size_are_linked_at_low_similarity(spark):
+    rows = [(2 * i + half, words(100 + i, 116)[:None if half else 344]) for i in range(40) for half in (0, 1)]  # 69 of 116 words
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=5, percent=55)
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in groups.collect())
