@@ -11,8 +11,8 @@ and the number of (mostly empty) subsets a set may leave out, by size band.
 Sets that share an index entry are compared: by size, by a sketch that bounds
 their difference from below, and then exactly.  Not all pairs of an entry
 are: links are only needed until its sets are connected.  First every set is
-compared with the pivot of each of its entries, the set that shares most, then with another, and in the
-end the sets of an entry that are still apart are compared in tiles, which only let likely pairs out.
+compared with the pivot of each of its entries, the set that shares most.  Then the sets of
+an entry that are still apart are compared in tiles, which only let likely pairs out.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from ledgerwise.llm.components import connected_components
 BAND_GROWTH = 1.6
 #: What an expected empty subset costs, counted in index entries: all sets of its band meet there.
 EMPTY_COST = 1000
-PIVOT_ROUNDS = 1
 TILE_SETS = 1000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -256,40 +255,26 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = verified(members.filter("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), keys)
     roots = connected_components(links)
 
-    def apart(members: DataFrame) -> DataFrame:
-        """Members of the entries whose sets are not all connected yet."""
-        rooted = saved(members.select("entry", "node").distinct().join(roots, "node", "left").select(
-            "entry", "node", F.coalesce("root", "node").alias("root")), "rooted")
-        split = saved(rooted.groupBy("entry").agg(
-            F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("n")).filter("r != s and n > 2").select("entry"), "split")
-        return saved(rooted.join(split, "entry"), "apart")
-
-    for turn in range(PIVOT_ROUNDS + 1):
-        members = apart(members)
-        if members.isEmpty():
-            break
-        if not turn:  # what is left to compare
-            left = saved(keys.join(members.select("node").distinct(), "node", "left_semi"), "sets-left")
-        if turn < PIVOT_ROUNDS:
-            others = members.toDF("entry", "b", "root_b")
-            pick = F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("p")
-            pivots = saved(members.groupBy("entry").agg(pick).select("entry", F.col("p.node").alias("a"), F.col("p.root").alias("root_a")), "pivots")
-            pairs = others.join(pivots, "entry").filter("root_a != root_b")
-        else:
-            tiles = saved(members.groupBy("entry").agg(F.ceil(F.count("*") / TILE_SETS).cast("int").alias("tiles")), "tiles")
-            placed = members.join(tiles, "entry").join(left.select("node", "n", "sketch").hint("merge"), "node").withColumn(
-                "tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
-            paired = placed.withColumn("u", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-                "entry", F.least("tile", "u").alias("i"), F.greatest("tile", "u").alias("j"), "tile", "node", "root", "n", "sketch")
-            pairs = paired.groupBy("entry", "i", "j").applyInArrow(lambda t: close_pairs(t, percent), "a long, b long")
-        found = verified(pairs.select("a", "b").distinct(), left)
-        links = links.unionByName(found)
+    # What the pivots left apart is compared in tiles, entry by entry.
+    rooted = saved(members.select("entry", "node").join(roots, "node", "left").select(
+        "entry", "node", F.coalesce("root", "node").alias("root")), "rooted")
+    split = rooted.groupBy("entry").agg(
+        F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("n")).filter("r != s and n > 2")
+    members = saved(rooted.join(split.select("entry", F.ceil(F.col("n") / TILE_SETS).cast("int").alias("tiles")), "entry"), "apart")
+    if not members.isEmpty():
+        left = saved(keys.join(members.select("node").distinct(), "node", "left_semi"), "sets-left")
+        placed = members.join(left.select("node", "n", "sketch").hint("merge"), "node").withColumn(
+            "tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
+        paired = placed.withColumn("u", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+            "entry", F.least("tile", "u").alias("i"), F.greatest("tile", "u").alias("j"), "tile", "node", "root", "n", "sketch")
+        pairs = paired.groupBy("entry", "i", "j").applyInArrow(lambda t: close_pairs(t, percent), "a long, b long")
+        links = links.unionByName(verified(pairs.distinct(), left))
         roots = connected_components(links)
 
-    grouped = keys.join(roots, "node", "left").select("node", "_key", F.coalesce("root", "node").alias("root"))
+    grouped = keys.hint("merge").join(roots, "node", "left").select("node", "_key", F.coalesce("root", "node").alias("root"))
     smallest = saved(grouped.groupBy("root").agg(F.min("_key").alias("component_id")), "smallest")
     named = saved(grouped.join(smallest, "root").select("node", "component_id"), "components")
-    return sets.select(key, "n_shingles", "node").join(named, "node", "left").select(
+    return sets.select(key, "n_shingles", "node").hint("merge").join(named, "node", "left").select(
         key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
 
 

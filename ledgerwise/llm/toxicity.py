@@ -30,6 +30,7 @@ FULL_PASSAGE = 12 * PASSAGE_WORDS
 SAMPLE_PER_CLASS = 1000
 #: Passes over a full sample; a smaller one is seen more often, up to the second figure.
 EPOCHS = (5, 40)
+TEXT_BYTES = 1 << 20  # texts scored at once; the hashes of their n-grams take many times as much
 REJECT_FROM = 0.7
 
 _LOWER = bytes(32 if chr(i) in BLANKS else i + 32 if 65 <= i <= 90 else i for i in range(256))
@@ -188,7 +189,7 @@ def score_toxicity(docs: DataFrame, model: dict, text: str = "text") -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size: one float per bucket
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, TEXT_BYTES):
             result = pa.array(score_texts(batch.column(text), shared.value), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, result], [*batch.schema.names, "score"])
 
