@@ -249,3 +249,14 @@ def test_sets_of_very_different_size_are_linked_at_low_similarity(spark):
     rows = [(2 * i + half, words(100 + i, 116)[:None if half else 344]) for i in range(40) for half in (0, 1)]  # 69 of 116 words
     groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=5, percent=55)
     assert all(r.component_id == r.doc_id // 2 * 2 for r in groups.collect())
+
+
+def test_pipeline_stages_keep_columns_that_operators_also_use(spark):
+    passage = "\n".join(words(k, 30) for k in (1, 2))
+    rows = [(i, f"{words(10 + i, 20)}\n{passage}", "web", "en", 7, 8, 9, 5) for i in (1, 2, 2)]
+    frame = spark.createDataFrame(rows, DOCS + ", score int, _row int, removed_lines int, copies int")
+    cleaned = corpus_pipeline.drop_repeated_passages(spark, frame, "")
+    mixed = corpus_pipeline.mix(spark, frame, "")
+    assert cleaned.columns == mixed.columns == frame.columns
+    assert [r[4:] for r in cleaned.collect()] == [(7, 8, 9, 5)] * 3 and mixed.count() == 3
+    assert sum(passage in r.text for r in cleaned.collect()) == 1
