@@ -1,12 +1,13 @@
 """Drop low-quality documents by rules whose cutoffs carry a guarantee.
 
-Each rule compares one measure of a text with a cutoff.  A cutoff may only be
-used in a stratum (a language, say) when labelled holdout documents prove,
-by an exact binomial test, that the rule rejects at most its share of good
-documents there.  The error probability is divided over all tests made
-(strata x rules x cutoffs), so with probability ``1 - error`` every chosen
-cutoff keeps its promise at once, and a good document is falsely rejected
-with at most ``max_loss``.  Strata with too few labels get no cutoffs.
+Each rule compares one measure of a text with a cutoff.  All cutoffs tighten
+together, step by step.  A step may only be used in a stratum (a language, say)
+when labelled holdout documents prove, by an exact binomial test, that all rules
+together reject at most ``max_loss`` of the good documents there.  The steps are
+tested from lenient to strict up to the first that fails, so they share one error
+probability; it is divided over the strata.  With probability ``1 - error`` every
+step that passed keeps its promise in every stratum, whichever of them is chosen.
+Strata with too few labels (under about 90 good ones) get no cutoffs.
 
 Everything runs as native column expressions and joins.
 """
@@ -99,41 +100,47 @@ def _at_most(k: Column, n: Column, p: float) -> Column:
 
 def risk_controlled_cutoffs(measured: DataFrame, good: Column, stratum: str, rules: dict = RULES,
                             max_loss: float = MAX_LOSS, error: float = ERROR) -> DataFrame:
-    """One row per stratum with a cutoff per rule, null where none is proven safe.
+    """One row per stratum with a cutoff per rule, null where no step is proven safe.
 
-    ``measured`` holds the labelled holdout; rows where ``good`` is not true
-    take no part.  The strictest proven cutoff of each rule is chosen.
+    ``measured`` holds the labelled holdout, each document once; ``good`` is true
+    for good documents, false for poor ones and null for those that take no part.
+    Of the proven steps, the one whose share of rejected poor documents exceeds
+    its share of rejected good ones most is chosen, the most lenient if several do.
     """
-    share = max_loss / len(rules)
-    hits = {(rule, i): F.count_if(measure() > cut).alias(f"{rule}_{i}")
-            for rule, (measure, cuts) in rules.items() for i, cut in enumerate(cuts)}
-    counts = saved(measured.filter(good).groupBy(stratum).agg(F.count("*").alias("n"), *hits.values()), "holdout")
-    tests = max(1, counts.count()) * len(hits)
-
-    def proven(name: str) -> Column:
-        k = F.col(name)
-        return (k < F.col("n") * share) & (_at_most(k, F.col("n"), share) <= error / tests)
-
+    steps = range(min(len(cuts) for _, cuts in rules.values()))
+    rejected = [F.greatest(*(F.coalesce(measure() > cuts[i], F.lit(False)) for measure, cuts in rules.values())) for i in steps]
+    counts = saved(measured.groupBy(stratum).agg(
+        F.count_if(good).alias("good"), F.count_if(~good).alias("poor"),
+        *(F.count_if(good & r).alias(f"lost_{i}") for i, r in enumerate(rejected)),
+        *(F.count_if(~good & r).alias(f"caught_{i}") for i, r in enumerate(rejected))), "holdout")
+    level = error / max(1, counts.count())
+    proven, options = F.lit(True), []
+    for i in steps:
+        lost = F.col(f"lost_{i}")
+        proven &= (lost < F.col("good") * max_loss) & (_at_most(lost, F.col("good"), max_loss) <= level)
+        gain = F.coalesce(F.try_divide(F.col(f"caught_{i}"), F.col("poor")), F.lit(0.0)) - F.try_divide(lost, F.col("good"))
+        options.append(F.when(proven, F.struct(gain.alias("gain"), F.lit(-i).alias("lenient"))))
+    step = -F.array_max(F.array(*options))["lenient"]
     return counts.select(F.col(stratum), *(
-        F.coalesce(*(F.when(proven(f"{rule}_{i}"), F.lit(cuts[i])) for i in reversed(range(len(cuts)))))
-        .alias(f"max_{rule}") for rule, (_, cuts) in rules.items()))
+        F.get(F.array(*map(F.lit, cuts)), step).alias(f"max_{rule}") for rule, (_, cuts) in rules.items()))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang",
                   text: str = "text") -> DataFrame:
     """Measure every document and decide whether to keep it.
 
-    ``labels`` marks some documents by ``quality`` (1 is good).  Fixed base
-    limits reject very short and mostly repeated texts; the others are kept
-    unless a proven cutoff of their stratum is exceeded.  Null strata form a
-    stratum of their own.
+    ``labels`` marks some documents by ``quality`` (1 is good, 0 is poor; a
+    document with both labels is poor).  Fixed base limits reject very short and
+    mostly repeated texts; the others are kept unless a proven cutoff of their
+    stratum is exceeded.  Null strata form a stratum of their own.  Repeated rows
+    are each judged, but a key counts once among the labelled documents.
     """
     measured = saved(text_measures(docs.select(key, stratum, text), text).drop(text), "measures")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
-    holdout = measured.filter(~F.col("base_failed")).join(
-        labels.filter("quality = 1").select(key).distinct(), key, "left_semi")
-    cutoffs = saved(risk_controlled_cutoffs(holdout, F.lit(True), stratum), "cutoffs").withColumnRenamed(stratum, "_stratum")
+    known = labels.groupBy(key).agg(F.min(F.col("quality") == 1).alias("_good"))
+    holdout = measured.filter(~F.col("base_failed")).join(known, key).dropDuplicates([key])
+    cutoffs = saved(risk_controlled_cutoffs(holdout, F.col("_good"), stratum), "cutoffs").withColumnRenamed(stratum, "_stratum")
     exceeded = [F.coalesce(measure() > F.col(f"max_{rule}"), F.lit(False)) for rule, (measure, _) in RULES.items()]
     judged = measured.join(cutoffs, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
     return judged.withColumn("kept", ~F.when(F.col("base_failed"), True).otherwise(F.greatest(*exceeded))).drop(

@@ -20,6 +20,7 @@ from ledgerwise.llm.common import read, saved
 TILE_ROWS = 4096
 SCALE = 64
 MERGE_WIDTH = 16
+GROUP_TILES = 16
 HITS = "query_id long, score long, vec_id long, tile long"
 
 
@@ -45,13 +46,20 @@ def _products(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
             ids = ids[order]
             queries = np.frombuffer(row["query_matrix"], "<f8").reshape(len(query_ids), -1)
             vectors = np.frombuffer(row["matrix"], "<f8").reshape(len(ids), -1)[order]
+            ids, first = np.unique(ids, return_index=True)
             limit = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * max(1, row["width"])
-            if limit * (len(ids) + 1) >= 2**53:  # beyond what doubles hold exactly
-                scores = queries.astype(object).astype(int).dot(vectors.astype(object).astype(int).T) \
-                    if limit >= 2**62 else queries.astype(np.int64) @ vectors.astype(np.int64).T
+            exact = limit * (len(ids) + 1) < 2**53  # what doubles hold exactly
+            if exact:
+                scores = queries @ vectors.T
+            elif limit < 2**62:
+                scores = queries.astype(np.int64) @ vectors.astype(np.int64).T
+            else:
+                scores = queries.astype(object).astype(int).dot(vectors.astype(object).astype(int).T)
+            if len(ids) < len(vectors):  # of a repeated id, the best row counts
+                scores = np.maximum.reduceat(scores, first, axis=1)
+            if not exact:
                 best = [np.lexsort((ids, -s))[:k + 1] for s in scores]
             else:
-                scores = queries @ vectors.T
                 keys = scores * len(ids) - np.arange(len(ids))  # equal scores: the smaller id first
                 take = min(k + 1, len(ids))
                 best = np.argpartition(-keys, take - 1, axis=1)[:, :take]
@@ -69,7 +77,9 @@ def _products(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
 
 def _best(hits: DataFrame, keys: list[str], k: int) -> DataFrame:
     order = Window.partitionBy(*keys).orderBy(F.desc("score"), "vec_id")
-    return hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    # A repeated id may come from several tiles; both steps use the same shuffle.
+    single = hits.repartition(*keys).groupBy(*keys, "vec_id").agg(F.max("score").alias("score"))
+    return single.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
 def top_k_products(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id",
@@ -79,8 +89,13 @@ def top_k_products(vectors: DataFrame, is_query: Column, k: int = 20, key: str =
     Components are first turned into ``floor(scale * x)``.  Equal scores go to
     the smaller key, and a row whose key is the query's own is no candidate.
     Null keys, null vectors and vectors with a null, NaN or infinite component
-    take no part; vectors of different widths are not compared.  Fewer than k
-    candidates give a shorter list, an empty table an empty result.
+    take no part; vectors of different widths are not compared.  A repeated key is
+    one candidate and one query, with the best score that any of its rows gives.
+    Fewer than k candidates give a shorter list, an empty table an empty result.
+
+    The tiles of queries and candidates are dealt to numbered groups, and every
+    pair of groups is one join key: the work spreads over many tasks, and a
+    tile is copied once per group of the other side, not once per tile.
     Returns query_id, rank (from 1), vec_id, score.
     """
     x = F.col(embedding)
@@ -99,14 +114,22 @@ def top_k_products(vectors: DataFrame, is_query: Column, k: int = 20, key: str =
     with_size.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(tile_rows))
     try:
         shards = tiled(whole, "shards")
-        queries = tiled(whole.filter("is_query"), "queries").select(
-            F.col("width").alias("query_width"), F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"))
+        queries = tiled(whole.filter("is_query"), "queries")
     finally:
         with_size.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
-    pairs = queries.join(shards, F.col("query_width") == F.col("width")).select(
+    numbered, asked = shards.count(), queries.count()
+
+    def dealt(tiles: DataFrame, own: str, count: int, other: str, other_count: int) -> DataFrame:
+        """Each tile with the number of its own group, once per group of the other side."""
+        groups, others = -(-count // GROUP_TILES) or 1, -(-other_count // GROUP_TILES) or 1
+        return tiles.withColumn(own, F.pmod(F.xxhash64("tile"), F.lit(groups))).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<bigint>")))
+
+    left = dealt(queries, "query_group", asked, "group", numbered).select(
+        "query_group", "group", "width", F.col("ids").alias("query_ids"), F.col("matrix").alias("query_matrix"))
+    pairs = left.join(dealt(shards, "group", numbered, "query_group", asked), ["query_group", "group", "width"]).select(
         "query_ids", "query_matrix", "ids", "matrix", "width", "tile")
     hits = pairs.mapInArrow(lambda batches: _products(batches, k), HITS)
-    numbered = shards.select("tile").distinct().count()
     while numbered > MERGE_WIDTH:
         numbered = -(-numbered // MERGE_WIDTH)
         hits = _best(hits.withColumn("tile", F.pmod(F.xxhash64("tile"), F.lit(numbered))), ["query_id", "tile"], k).drop("rank")

@@ -260,3 +260,73 @@ def test_pipeline_stages_keep_columns_that_operators_also_use(spark):
     assert cleaned.columns == mixed.columns == frame.columns
     assert [r[4:] for r in cleaned.collect()] == [(7, 8, 9, 5)] * 3 and mixed.count() == 3
     assert sum(passage in r.text for r in cleaned.collect()) == 1
+
+
+def test_quality_verdicts_match_a_plain_calculation(spark):
+    random = np.random.default_rng(4)
+    rows, labels = [], []
+    for lang, good, poor in (("en", 300, 40), ("fr", 220, 12), (None, 180, 5), ("de", 20, 20)):
+        for i in range(2 * (good + poor)):  # every other document has a label
+            bad = i >= 2 * good
+            text = words(len(rows), int(random.integers(40, 90)))
+            if bad or random.random() < 0.004:
+                text += " #$%&|<>#" * int(random.integers(5, 30))
+            if random.random() < 0.05:
+                text += "\n" + " ".join(text.split()[:10])
+            if i % 2:
+                labels.append((len(rows), int(not bad)))
+            rows.append((len(rows), text, lang))
+    rows += [(9000, None, "fr"), (9001, "", None), (9002, "word " * 80, "en"), rows[0], rows[1], rows[1]]
+    labels += [labels[0], (9000, 1), (7777, 0)]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                                   spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    assert len(judged) == len(rows)
+
+    def exceeds(r, step):
+        n, chars = r.n_words, r.word_chars
+        measures = (r.n_repeat_words / n, r.n_symbols / chars, r.n_dup_lines / n, chars / n, -chars / n)
+        return any(m > cuts[step] for m, (_, cuts) in zip(measures, quality.RULES.values()))
+
+    marks = dict(labels)
+    steps = {}
+    for lang in ("en", "fr", None, "de"):
+        own = {r.doc_id: r for r in judged if r.lang == lang and not r.base_failed and r.doc_id in marks}.values()
+        good, poor = ([r for r in own if marks[r.doc_id] == mark] for mark in (1, 0))
+        gains = []
+        for step in range(6):
+            lost, n = sum(exceeds(r, step) for r in good), len(good)
+            if sum(math.comb(n, i) * 0.05**i * 0.95 ** (n - i) for i in range(lost + 1)) > 0.05 / 4:
+                break
+            gains.append(sum(exceeds(r, step) for r in poor) / max(1, len(poor)) - lost / n)
+        steps[lang] = gains.index(max(gains)) if gains else None
+    assert steps["de"] is None and None not in (steps["en"], steps["fr"], steps[None])
+    for r in judged:
+        assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
+        assert r.kept == (not r.base_failed and (steps[r.lang] is None or not exceeds(r, steps[r.lang])))
+    unseen = [r for r in judged if r.lang in ("en", "fr") and r.doc_id not in marks and not r.base_failed]
+    clean = [r for r in unseen if not r.n_symbols]
+    assert sum(not r.kept for r in clean) <= 0.05 * len(clean) and not any(r.kept for r in unseen if r.n_symbols > 150)
+
+
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_repeated_ids_are_one_query_and_one_hit(spark, broadcast, monkeypatch):
+    monkeypatch.setattr(vector_search, "GROUP_TILES", 2)
+    random = np.random.default_rng(6)
+    rows = [(int(i), random.normal(size=4).round(1).tolist()) for i in [*range(40), *range(40), *[7] * 50, *range(20)]]
+    whole = [(i, np.floor(np.array(v) * 64).astype(int)) for i, v in rows]
+    best = {}
+    for q, x in whole:
+        for i, y in whole:
+            if q % 20 == 0 and i != q:
+                best[q, i] = max(best.get((q, i), -10**9), int(x @ y))
+    expected = [(q, r + 1, i, s) for q in (0, 20) for r, (s, i) in enumerate(
+        sorted(((s, i) for (p, i), s in best.items() if p == q), key=lambda x: (-x[0], x[1]))[:5])]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        got = vector_search.top_k_products(frame, F.col("vec_id") % 20 == 0, k=5, tile_rows=8).collect()
+        assert vector_search.top_k_products(frame.limit(0), F.lit(True)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(tuple(r) for r in got) == expected
