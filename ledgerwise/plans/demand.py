@@ -1,8 +1,13 @@
-"""What customers order together, at which price, and what they will order next."""
+"""What customers order together, at which price, what they will order next, and when to reorder it."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,7 +135,87 @@ def item_demand_forecast(spark: SparkSession, source) -> DataFrame:
     return conform(history.select("stock_item_id", F.inline(F.array(*parts))), schema)
 
 
+def item_reorder_points(spark: SparkSession, source, service_factor: float = 1.65) -> DataFrame:
+    """The stock level at which to reorder each item, from its daily sales and its supplier's delivery time.
+
+    Days without sales count as 0.  They are not stored: the sums of units and
+    of their squares over the days with sales give the mean and the deviation.
+    """
+    t = tables_of(spark, source)
+    lines = current_lines(t.invoice_lines, ["invoice_id", "stock_item_id", "quantity", VERSION]).join(
+        t.invoices.select("invoice_id", "invoice_date"), "invoice_id")
+    daily = checkpointed(lines.groupBy("stock_item_id", "invoice_date").agg(F.sum("quantity").cast("decimal(18,0)").alias("units")))
+    first, last = daily.agg(F.min("invoice_date"), F.max("invoice_date")).first()
+    days = (last - first).days + 1 if first else 1
+    sales = daily.groupBy("stock_item_id").agg(F.sum("units").alias("total"), F.sum(F.col("units") * F.col("units")).alias("squares"))
+    waited = F.date_diff("expected_delivery_date", "order_date")
+    leads = t.purchase_orders.where(waited >= 0).groupBy("supplier_id").agg(F.avg(waited).alias("lead_days"))
+    spread = F.sqrt((F.col("squares") * days - F.col("total") * F.col("total")).cast("double")) / days
+    out = t.stock_items.select("stock_item_id", "supplier_id").join(sales, "stock_item_id", "left").join(leads, "supplier_id", "left").withColumns({
+        "mean_daily_units": F.coalesce(F.col("total").cast("double") / days, F.lit(0.0)),
+        "sd_daily_units": F.coalesce(spread, F.lit(0.0))}).withColumn(
+        "reorder_point", F.col("mean_daily_units") * F.col("lead_days") + service_factor * F.col("sd_daily_units") * F.sqrt("lead_days"))
+    return conform(out, "stock_item_id bigint, supplier_id bigint, mean_daily_units double, sd_daily_units double, "
+                        "lead_days double, reorder_point double")
+
+
+def customer_churn_scores(spark: SparkSession, source, days: int = 90) -> DataFrame:
+    """Each customer's chance of buying nothing in the next ``days``, now and, as a test, ``days`` ago.
+
+    A logistic regression on how recently, how often and how long a customer has
+    bought.  Each date's model learns from the period that ended on it, so it
+    knows nothing later.  Where that period has no customers, or all did the
+    same, everyone gets its smoothed share.
+    """
+    schema = "customer_id bigint, as_of date, churn_probability double, churned boolean"
+    visits = checkpointed(tables_of(spark, source).invoices.select("customer_id", F.col("invoice_date").alias("day")).distinct())
+    last = visits.agg(F.max("day")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    dates = [last - timedelta(days * back) for back in (2, 1, 0)]
+    day = F.col("day")
+
+    def habits(as_of) -> Column:
+        known = F.when(day <= F.lit(as_of), day)
+        return F.struct(
+            F.lit(as_of).alias("as_of"), F.count(known).alias("visits"), F.count_if(known > F.lit(as_of - timedelta(days))).alias("recent"),
+            F.date_diff(F.lit(as_of), F.max(known)).alias("idle"), F.date_diff(F.lit(as_of), F.min(known)).alias("age"),
+            (F.count_if((day > F.lit(as_of)) & (day <= F.lit(as_of + timedelta(days)))) == 0).alias("churned"))
+
+    rate = F.col("visits") / (F.col("age") + 1)
+    inputs = {"often": F.log1p("visits"), "lately": F.log1p("recent"), "pause": F.log1p("idle"), "usual": F.log(rate), "missed": F.log1p(rate * F.col("idle"))}
+    rows = visits.groupBy("customer_id").agg(F.array(*map(habits, dates)).alias("at")).select("customer_id", F.inline("at")).where("visits > 0")
+    rows = checkpointed(VectorAssembler(inputCols=list(inputs), outputCol="features").transform(
+        rows.withColumns(inputs).withColumn("label", F.col("churned").cast("double"))).select("customer_id", "as_of", "churned", "label", "features"))
+    parts = []
+    for before, as_of in zip(dates, dates[1:]):
+        past, scored = (rows.where(F.col("as_of") == F.lit(d)) for d in (before, as_of))
+        count, gone = past.agg(F.count("*"), F.count_if("churned")).first()
+        if 0 < gone < count:
+            scored = LogisticRegression(regParam=0.001).fit(past).transform(scored).withColumn(
+                "churn_probability", vector_to_array("probability")[1])
+        else:
+            scored = scored.withColumn("churn_probability", F.lit((gone + 1) / (count + 2)))
+        parts.append(conform(scored.withColumn("churned", F.when(F.lit(as_of != last), F.col("churned"))), schema))
+    return parts[0].unionByName(parts[1])
+
+
 # DuckDB SQL stating each report's result; the tests compare the reports with it.
+ITEM_REORDER_POINTS_SQL = "WITH " + CURRENT_LINES_SQL + """,
+daily AS (SELECT stock_item_id, invoice_date, sum(quantity)::DOUBLE AS u FROM cur JOIN invoices USING (invoice_id) GROUP BY ALL),
+days AS (SELECT unnest(generate_series(min(invoice_date), max(invoice_date), INTERVAL 1 DAY))::DATE AS invoice_date FROM daily),
+sales AS (
+  SELECT s.stock_item_id, avg(coalesce(u, 0)) AS m, stddev_pop(coalesce(u, 0)) AS sd
+  FROM (SELECT DISTINCT stock_item_id FROM daily) s CROSS JOIN days LEFT JOIN daily USING (stock_item_id, invoice_date) GROUP BY ALL
+),
+leads AS (
+  SELECT supplier_id, avg(expected_delivery_date - order_date) AS lead_days
+  FROM purchase_orders WHERE expected_delivery_date >= order_date GROUP BY ALL
+)
+SELECT stock_item_id, supplier_id, coalesce(m, 0) AS mean_daily_units, coalesce(sd, 0) AS sd_daily_units, lead_days,
+       coalesce(m, 0) * lead_days + 1.65 * coalesce(sd, 0) * sqrt(lead_days) AS reorder_point
+FROM stock_items LEFT JOIN sales USING (stock_item_id) LEFT JOIN leads USING (supplier_id)"""
+
 ITEMS_BOUGHT_TOGETHER_SQL = """
 WITH has AS (SELECT DISTINCT order_id, stock_item_id AS item FROM order_lines),
 single AS (SELECT item, count(*) AS n FROM has GROUP BY 1),

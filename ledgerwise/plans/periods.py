@@ -10,17 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.calendar import month_label, week_start
 from ledgerwise.operators.reshape import pivot
-from ledgerwise.operators.scan import ordered_scan
+from ledgerwise.operators.scan import checkpointed, ordered_scan
 from ledgerwise.operators.subtotals import grouping_sets, rollup_sets
 from ledgerwise.plans.measures import (
     CURRENT_LINES_SQL,
     ORDER_VALUES_SQL,
     REVENUE_LINES_SQL,
+    VERSION,
+    current_lines,
     invoice_line_totals,
     invoice_revenue,
     orders_with_value,
@@ -177,6 +179,40 @@ def order_fulfilment_rate(spark: SparkSession, source) -> DataFrame:
                    "backordered_orders bigint")
 
 
+def sales_change_drivers(spark: SparkSession, source) -> DataFrame:
+    """What changed each month's revenue: units, prices, items newly sold and items no longer sold.
+
+    A month is compared with the nearest earlier one that has lines.  Each
+    item-month is sent to its own month and to the one after it, where both
+    sides meet in one aggregation.
+    """
+    t = tables_of(spark, source)
+    lines = current_lines(t.invoice_lines, ["invoice_id", "stock_item_id", "quantity", "extended_price", VERSION]).join(
+        t.invoices.select("invoice_id", (F.year("invoice_date") * 12 + F.month("invoice_date") - 1).alias("month")), "invoice_id")
+    items = checkpointed(lines.groupBy("month", "stock_item_id").agg(
+        F.sum("extended_price").cast("decimal(18,2)").alias("r"), F.sum("quantity").cast("decimal(12,0)").alias("u")))
+    # One row per calendar month.
+    following = items.select("month").distinct().withColumn("next", F.lead("month").over(Window.orderBy("month"))).where("next is not null")
+    now = items.join(following.select(F.col("next").alias("month")), "month", "left_semi").withColumnsRenamed({"r": "r1", "u": "u1"})
+    before = items.join(following, "month").select(F.col("next").alias("month"), "stock_item_id", F.col("r").alias("r0"), F.col("u").alias("u0"))
+    both = now.unionByName(before, allowMissingColumns=True).groupBy("month", "stock_item_id").agg(
+        *(F.max(c).alias(c) for c in ("r1", "u1", "r0", "u0")))  # at most one value each
+
+    def total(when: str, value: str) -> Column:
+        return F.coalesce(F.round(F.sum(F.when(F.expr(when), F.expr(value))), 2), F.lit(0)).cast("decimal(38,2)")
+
+    priced = "u1 > 0 and u0 > 0"
+    out = both.groupBy("month").agg(
+        total("true", "coalesce(r1, 0) - coalesce(r0, 0)").alias("sales_change"),
+        total(priced, "r0 * u1 / u0 - r0").alias("volume_effect"), total(priced, "r1 - r0").alias("_kept"),
+        total("r0 is null", "r1").alias("new_items"), total("r1 is null", "-r0").alias("lost_items"),
+        total("r1 is not null and r0 is not null and (u1 <= 0 or u0 <= 0)", "r1 - r0").alias("other_effect"))
+    out = out.withColumns({"price_effect": F.col("_kept") - F.col("volume_effect"),
+                           "sales_year": F.floor(F.col("month") / 12), "sales_month": F.col("month") % 12 + 1})
+    return conform(out, "sales_year int, sales_month int, sales_change decimal(38,2), volume_effect decimal(38,2), price_effect decimal(38,2), "
+                        "new_items decimal(38,2), lost_items decimal(38,2), other_effect decimal(38,2)")
+
+
 # DuckDB SQL stating each report's result; the tests compare the reports with it.
 MONTHLY_ORDER_SALES_SQL = "WITH " + ORDER_VALUES_SQL + """
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
@@ -255,3 +291,26 @@ SELECT year(order_date)::INT AS order_year, month(order_date)::INT AS order_mont
 FROM customer_orders LEFT JOIN (
   SELECT order_id, sum(quantity) AS ordered, sum(picked_quantity) AS picked FROM order_lines GROUP BY 1
 ) USING (order_id) GROUP BY 1, 2"""
+
+SALES_CHANGE_DRIVERS_SQL = "WITH " + REVENUE_LINES_SQL + """,
+items AS (
+  SELECT date_trunc('month', invoice_date) AS m, stock_item_id, sum(extended_price) AS r, sum(quantity) AS u FROM rev GROUP BY ALL
+),
+months AS (SELECT m, lag(m) OVER (ORDER BY m) AS p FROM (SELECT DISTINCT m FROM items)),
+now AS (SELECT m, p, stock_item_id, r, u FROM items JOIN months USING (m) WHERE p IS NOT NULL),
+old AS (SELECT months.m, stock_item_id, r, u FROM items JOIN months ON items.m = months.p),
+both_sides AS (
+  SELECT coalesce(now.m, old.m) AS m, now.r AS r1, now.u AS u1, old.r AS r0, old.u AS u0
+  FROM now FULL JOIN old ON now.m = old.m AND now.stock_item_id = old.stock_item_id
+),
+parts AS (
+  SELECT m, coalesce(sum(r1), 0) - coalesce(sum(r0), 0) AS change,
+         coalesce(round(sum(r0::DOUBLE * u1 / u0 - r0::DOUBLE) FILTER (u1 > 0 AND u0 > 0), 2), 0)::DECIMAL(38, 2) AS volume,
+         coalesce(sum(r1 - r0) FILTER (u1 > 0 AND u0 > 0), 0) AS kept,
+         coalesce(sum(r1) FILTER (r0 IS NULL), 0) AS fresh, coalesce(-sum(r0) FILTER (r1 IS NULL), 0) AS lost,
+         coalesce(sum(r1 - r0) FILTER (u1 <= 0 OR u0 <= 0), 0) AS other
+  FROM both_sides GROUP BY m
+)
+SELECT year(m)::INT AS sales_year, month(m)::INT AS sales_month, change AS sales_change, volume AS volume_effect,
+       kept - volume AS price_effect, fresh AS new_items, lost AS lost_items, other AS other_effect
+FROM parts"""

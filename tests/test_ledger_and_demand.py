@@ -145,3 +145,24 @@ def test_trailing_sales_of_one_day_and_of_all_days(spark):
     whole = customers.customer_trailing_sales(spark, base, days=100_000).groupBy("customer_id").agg(
         F.sum("day_sales").alias("all"), F.max_by("trailing_sales", "invoice_date").alias("last"))
     assert whole.filter("all != last").isEmpty()
+
+
+def test_churn_scores_beat_the_plain_share_and_know_nothing_later(spark):
+    invoices = SalesTables(spark, data_dir("sf0.1")).invoices
+    last = invoices.agg(F.max("invoice_date")).first()[0]
+    then = last - timedelta(90)
+    fewer = invoices.where((F.col("invoice_date") <= F.lit(then)) | (F.col("invoice_date") == F.lit(last)) | (F.col("customer_id") % 2 == 0))
+    full, cut = ({r.customer_id: r for r in demand.customer_churn_scores(spark, SalesTables(spark, frames={"invoices": t})).where(
+        F.col("as_of") == F.lit(then)).collect()} for t in (invoices, fewer))
+    share = np.mean([r.churned for r in full.values()])
+    error = np.mean([(r.churn_probability - r.churned) ** 2 for r in full.values()])
+    assert 0.1 < share < 0.9 and error < 0.8 * share * (1 - share)
+    assert full.keys() == cut.keys() and np.mean([r.churned for r in cut.values()]) > share
+    assert all(abs(full[i].churn_probability - cut[i].churn_probability) < 1e-6 for i in full)
+
+
+def test_churn_scores_of_few_customers(spark):
+    assert demand.customer_churn_scores(spark, tables(spark, invoices=[])).count() == 0
+    t = tables(spark, invoices=[invoice(1, 1, DAY), invoice(2, 1, DAY), invoice(3, 2, DAY + timedelta(100))])
+    assert_same_rows(demand.customer_churn_scores(spark, t).collect(), [
+        (1, DAY + timedelta(10), 0.5, True), (1, DAY + timedelta(100), 2 / 3, None), (2, DAY + timedelta(100), 2 / 3, None)])
