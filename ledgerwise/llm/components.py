@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import saved
+from ledgerwise.llm.common import discard, saved
 
 
 def _to_lowest(pairs: DataFrame, strict: bool) -> DataFrame:
@@ -38,4 +38,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         higher = saved(_to_lowest(both, True).distinct(), "edges")
+        discard(edges)
         edges = saved(_to_lowest(higher.filter("b < a"), False).distinct(), "edges")
+        discard(higher)

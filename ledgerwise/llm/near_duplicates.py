@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import mix64, read, saved, slices, word_hashes
+from ledgerwise.llm.common import discard, mix64, read, saved, slices, word_hashes
 from ledgerwise.llm.components import connected_components
 
 BAND_GROWTH = 1.6
@@ -232,48 +232,59 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         sized = pairs.join(by_node.toDF("a", "key_a", "n_a", "sketch_a"), "a").join(by_node.toDF("b", "key_b", "n_b", "sketch_b"), "b")
         sized = sized.filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         sized = saved(sized.mapInArrow(close, sized.select("a", "b", "key_a", "key_b").schema), "pairs")
-        wanted = sized.select(F.col("key_a").alias(key)).union(sized.select("key_b")).distinct()
-        texts = saved(source.join(wanted, key, "left_semi").dropDuplicates([key]), "pair-texts")
+        wanted = sized.select(F.col("key_a").alias(key), F.lit(True).alias("_leads")).union(
+            sized.select("key_b", F.lit(False))).groupBy(key).agg(F.max("_leads").alias("_leads"))
+        texts = saved(source.join(wanted, key).dropDuplicates([key]), "pair-texts")
+        leading, all_texts = texts.filter("_leads").select(key, text), texts.select(key, text)
 
         def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text_a"):
                 good = pa.array(similar(batch.column("text_a"), batch.column("text_b"), words, percent))
                 yield batch.select(["a", "b"]).filter(good)
 
-        return saved(sized.join(texts.toDF("key_a", "text_a"), "key_a").join(texts.toDF("key_b", "text_b"), "key_b").select(
+        links = saved(sized.join(leading.toDF("key_a", "text_a"), "key_a").join(all_texts.toDF("key_b", "text_b"), "key_b").select(
             "a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long"), "links")
+        discard(sized, texts)
+        return links
 
     # One shuffle brings the sets of an entry together; most entries have a single set and end there.
     by_entry = Window.partitionBy("entry").orderBy("node")
     others = {"_next": F.lead("node").over(by_entry), "_first": F.first("node").over(by_entry)}
-    members = saved(source.mapInArrow(index, "entry long, node long").withColumns(others).filter(
+    sharing = saved(source.mapInArrow(index, "entry long, node long").withColumns(others).filter(
         "_next is null and _first != node or _next != node").select("entry", "node"), "members")
     # The original of many near copies shares more entries than they do, so it is the best pivot.
-    weighed = saved(members.join(members.groupBy("node").agg(F.count("*").alias("weight")), "node"), "weighed-members")
+    weighed = saved(sharing.join(sharing.groupBy("node").agg(F.count("*").alias("weight")), "node"), "weighed-members")
+    discard(sharing)
     best = F.first("node").over(Window.partitionBy("entry").orderBy(F.desc("weight"), "node"))
     members = saved(weighed.select("entry", "node", best.alias("pivot")), "members")
+    discard(weighed)
     links = verified(members.filter("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), keys)
     roots = connected_components(links)
 
     # What the pivots left apart is compared in tiles, entry by entry.
     rooted = saved(members.select("entry", "node").join(roots, "node", "left").select(
         "entry", "node", F.coalesce("root", "node").alias("root")), "rooted")
+    discard(members)
     split = rooted.groupBy("entry").agg(
         F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("n")).filter("r != s and n > 2")
-    members = saved(rooted.join(split.select("entry", F.ceil(F.col("n") / TILE_SETS).cast("int").alias("tiles")), "entry"), "apart")
-    if not members.isEmpty():
-        left = saved(keys.join(members.select("node").distinct(), "node", "left_semi"), "sets-left")
-        placed = members.join(left.select("node", "n", "sketch").hint("merge"), "node").withColumn(
+    apart = saved(rooted.join(split.select("entry", F.ceil(F.col("n") / TILE_SETS).cast("int").alias("tiles")), "entry"), "apart")
+    discard(rooted)
+    if not apart.isEmpty():
+        left = saved(keys.join(apart.select("node").distinct(), "node", "left_semi"), "sets-left")
+        placed = apart.join(left.select("node", "n", "sketch").hint("merge"), "node").withColumn(
             "tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
         paired = placed.withColumn("u", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
             "entry", F.least("tile", "u").alias("i"), F.greatest("tile", "u").alias("j"), "tile", "node", "root", "n", "sketch")
         pairs = paired.groupBy("entry", "i", "j").applyInArrow(lambda t: close_pairs(t, percent), "a long, b long")
         links = links.unionByName(verified(pairs.distinct(), left))
         roots = connected_components(links)
+        discard(left)
+    discard(apart)
 
     grouped = keys.hint("merge").join(roots, "node", "left").select("node", "_key", F.coalesce("root", "node").alias("root"))
     smallest = saved(grouped.groupBy("root").agg(F.min("_key").alias("component_id")), "smallest")
     named = saved(grouped.join(smallest, "root").select("node", "component_id"), "components")
+    discard(keys, smallest)
     return sets.select(key, "n_shingles", "node").hint("merge").join(named, "node", "left").select(
         key, "n_shingles", F.coalesce("component_id", key).alias("component_id"))
 
