@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FIELD = re.compile(r"\s*([^\s,]+)\s+(decimal\(\d+,\s*\d+\)|[a-z]+)\s*(?:,|$)")
+_FIELD = re.compile(r"\s*([^\s,]+)\s+(decimal\(\d+,\s*\d+\)|[a-z_]+)\s*(?:,|$)")
 
 
 def conform(df: DataFrame, spec: str) -> DataFrame:

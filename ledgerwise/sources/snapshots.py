@@ -52,6 +52,12 @@ def write_snapshot(df: DataFrame, table_dir: str, version: str | None = None) ->
     return path
 
 
+def remove_snapshot(spark: SparkSession, path: str) -> None:
+    """Remove a superseded snapshot; only for paths that the same run got from ``write_snapshot``."""
+    jpath, fs = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     versions = list_snapshots(spark, table_dir)
     return snapshot_path(table_dir, versions[-1]) if versions else None

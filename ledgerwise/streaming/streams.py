@@ -5,22 +5,24 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerwise.session import new_run_id
 from ledgerwise.sources.snapshots import list_snapshots, read_table_snapshot, write_snapshot
 from ledgerwise.sources.tables import SCHEMAS, table_path
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a sales table stored as ``<base_dir>/<name>.parquet`` (a file or a folder of files).
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None,
+                 schema: StructType | None = None) -> DataFrame:
+    """Stream a table stored as ``<base_dir>/<name>.parquet`` (a file or a folder of files).
 
-    The declared schema is used, so files are not inferred one by one.
+    The given or declared schema is used, so files are not inferred one by one.
     """
     path = table_path(base_dir, name)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(schema or SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fs.isDirectory(jpath):

@@ -29,6 +29,6 @@ def data_dir(name: str) -> str:
 def duck_connection(base_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "events"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     return con

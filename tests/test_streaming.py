@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.plans import customers, datajobs, periods
-from ledgerwise.streaming import jobs
+from ledgerwise.sources.snapshots import list_snapshots, read_table_snapshot
+from ledgerwise.streaming import jobs, sessions
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_connection
 
@@ -22,6 +23,7 @@ CASES = [
     ("stream_weekly_dry_items", jobs.stream_weekly_dry_items, periods.WEEKLY_DRY_ITEMS_SQL, ["invoices"]),
     ("stream_customer_running_transactions", jobs.stream_customer_running_transactions,
      customers.CUSTOMER_RUNNING_TRANSACTIONS_SQL, ["customer_transactions"]),
+    ("stream_user_sessions", sessions.stream_user_sessions, sessions.STREAM_USER_SESSIONS_SQL, ["events"]),
 ]
 
 
@@ -63,3 +65,26 @@ def test_stream_resumes_after_stop(spark, name, fn, sql, tables):
     result = duck_connection(data_dir("odd")).execute(sql)
     assert_same_rows(out.collect(), result.fetchall())
 
+
+def test_sessions_close_and_still_take_late_events(spark):
+    """Events made up for the test: (event_id, user_id, minutes after midnight), one list per arriving file."""
+    arriving = [
+        [(1, 1, 0), (2, 1, 30), (3, 2, 10)],
+        [(4, 1, 90), (4, 1, 90), (5, 3, 600)],
+        [(6, 1, 60), (2, 1, 30), (7, 2, 0)],  # long after its session closed, 6 joins two; 2 is sent again
+    ]
+    src, work = (tempfile.mkdtemp(prefix="lw-sessions-") for _ in range(2))
+    open_events = []
+    for i, events in enumerate(arriving):
+        rows = spark.createDataFrame(events, "event_id long, user_id long, minute int").selectExpr(
+            "event_id", "timestamp_ntz'2024-05-01' + make_dt_interval(0, 0, minute) AS ts", "user_id")
+        rows.coalesce(1).write.mode("append").parquet(f"{src}/events.parquet")
+        found = sessions.stream_user_sessions(spark, src, work=work)
+        open_events.append(sorted(r.event_id for r in read_table_snapshot(spark, f"{work}/open").collect()))
+        if i == 1:
+            assert found.where("user_id = 1").count() == 2
+    assert open_events == [[1, 2, 3], [5], [5]]
+    minutes = {(r.user_id, r.session_start.hour * 60 + r.session_start.minute,
+                r.session_end.hour * 60 + r.session_end.minute, r.event_count) for r in found.collect()}
+    assert minutes == {(1, 0, 90, 4), (2, 0, 10, 2), (3, 600, 600, 1)}
+    assert len(list_snapshots(spark, f"{work}/open")) == 3  # one per run; a run removes those it replaced
