@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.common import discard, mix64, read, saved, slices, word_hashes
 from ledgerwise.llm.components import connected_components
 
-BAND_GROWTH = 1.6
 #: What an expected empty subset costs, counted in index entries: all sets of its band meet there.
 EMPTY_COST = 1000
 TILE_SETS = 1000
+#: The index is shuffled in so many parts, one after the other, since it takes more disk than all other steps.
+INDEX_PARTS = 2
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,13 +59,19 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(row[new], np.arange(len(count) + 1))
 
 
+def band_growth(percent: int) -> float:
+    """How many times larger each size band is than the one before: similar sets are in the same or neighbouring bands."""
+    return max(100 / percent, 1.25)
+
+
 @lru_cache(maxsize=None)
 def band(number: int, percent: int) -> tuple[int, int, bool, int]:
     """Smallest set size of a band, its segments, whether one element may be left out, and spare segments.
 
     The segments cover the differences of any similar pair whose larger set is in the band.
     """
-    low, high = math.ceil(BAND_GROWTH**number), math.ceil(BAND_GROWTH ** (number + 1)) - 1
+    growth = band_growth(percent)
+    low, high = math.ceil(growth**number), math.ceil(growth ** (number + 1)) - 1
     differences = 2 * high * (100 - percent) // (100 + percent)
     halves = differences // 2 + 1
     options = [(high + halves, halves, True, 0)]
@@ -83,13 +90,14 @@ def band(number: int, percent: int) -> tuple[int, int, bool, int]:
 def index_entries(hashes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index entries of each set: (set number, entry), such that similar sets share one."""
     size = np.diff(first)
-    edges = [math.ceil(BAND_GROWTH**k) for k in range(2 + int(math.log(max(2, size.max(initial=1)), BAND_GROWTH)) + 1)]
+    growth = band_growth(percent)
+    edges = [math.ceil(growth**k) for k in range(2 + int(math.log(max(2, size.max(initial=1)), growth)) + 1)]
     home = np.searchsorted(edges, size, side="right") - 1
     low, high = (hashes & np.uint64(0xFFFFFFFF)).astype(np.float64), (hashes >> np.uint64(32)).astype(np.float64)
     owner = np.repeat(np.arange(len(size)), size)
     out: list[tuple[np.ndarray, np.ndarray]] = []
     # As the larger set of a pair, and as the smaller one of a pair in a band above.
-    for ahead in range(1 + math.ceil(math.log(100 / percent, BAND_GROWTH))):
+    for ahead in (0, 1):
         for number in np.unique(home[size > 0]) + ahead:
             start, segments, neighbours, spare = band(int(number), percent)
             member = (home + ahead == number) & (size > 0)
@@ -201,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                 [batch.column(key), pa.array(size, pa.int64()), pa.array(nodes(hashes, first), mask=size == 0), sketches(hashes, first)],
                 [key, "n_shingles", "node", "sketch"])
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a task lists the entries of equal sets once
         for batch in slices(batches, text):
             hashes, first = shingle_sets(batch.column(text), words)
@@ -211,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
             fresh[np.unique(node, return_index=True)[1]] = True
             fresh &= [n not in seen for n in node.tolist()]
             seen.update(node[fresh].tolist())
-            listed = fresh[owner]
+            listed = fresh[owner] & (entries % np.uint64(INDEX_PARTS) == part)
             yield pa.RecordBatch.from_arrays([pa.array(entries[listed].view(np.int64)), pa.array(node[owner[listed]])], ["entry", "node"])
 
     source = docs.select(key, text)
@@ -250,11 +258,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # One shuffle brings the sets of an entry together; most entries have a single set and end there.
     by_entry = Window.partitionBy("entry").orderBy("node")
     others = {"_next": F.lead("node").over(by_entry), "_first": F.first("node").over(by_entry)}
-    sharing = saved(source.mapInArrow(index, "entry long, node long").withColumns(others).filter(
-        "_next is null and _first != node or _next != node").select("entry", "node"), "members")
+    parts = [saved(source.mapInArrow(partial(index, part=part), "entry long, node long").withColumns(others).filter(
+        "_next is null and _first != node or _next != node").select("entry", "node"), "members") for part in range(INDEX_PARTS)]
+    sharing = reduce(DataFrame.unionByName, parts)
     # The original of many near copies shares more entries than they do, so it is the best pivot.
     weighed = saved(sharing.join(sharing.groupBy("node").agg(F.count("*").alias("weight")), "node"), "weighed-members")
-    discard(sharing)
+    discard(*parts)
     best = F.first("node").over(Window.partitionBy("entry").orderBy(F.desc("weight"), "node"))
     members = saved(weighed.select("entry", "node", best.alias("pivot")), "members")
     discard(weighed)

@@ -88,6 +88,13 @@ def test_similar_sets_always_share_an_index_entry():
         assert set(entry[owner == 0]) & set(entry[owner == 1])
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_index_entries_stay_below_the_shingles(percent):
+    hashes = np.random.default_rng(6).integers(0, 2**62, 20 * 330).astype(np.uint64)
+    owner, _ = near_duplicates.index_entries(hashes, np.arange(0, len(hashes) + 1, 330), percent)
+    assert len(owner) < len(hashes)
+
+
 def test_repeated_passages_leave_one_copy(spark):
     passage = "\n".join(words(k, 60) for k in (1, 2))
     own = [words(k, 12) for k in range(10, 16)]
