@@ -20,6 +20,10 @@ BLANKS = " \t\n\x0b\f\r"
 
 SLICE_BYTES = 8 << 20
 
+#: Size of a filter on hashed keys, and of the bitmaps that Spark builds.
+FILTER_BITS = 1 << 26
+BITMAP_BITS = 1 << 15
+
 #: Makes Spark remove a query's shuffle files when the query ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -66,6 +70,21 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def possibly_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` occurs in ``keys``, and few others.
+
+    Tasks get a bitmap of the hashed keys, of 8 MB at most.  A join with few
+    keys then shuffles few rows of a large table.
+    """
+    group, bits = unused(df, "group"), unused(df, "bits")
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    in_group = F.pmod(place, F.lit(BITMAP_BITS))
+    bitmaps = keys.groupBy(F.floor(place / BITMAP_BITS).alias(group)).agg(F.bitmap_construct_agg(in_group).alias(bits))
+    byte = F.conv(F.hex(F.substring(bits, F.floor(in_group / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return df.withColumn(group, F.floor(place / BITMAP_BITS)).join(F.broadcast(bitmaps), group).filter(
+        F.getbit(byte, F.pmod(in_group, F.lit(8)).cast("int")) == 1).select(df.columns)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.common import discard, mix64, read, saved, slices, word_hashes
+from ledgerwise.llm.common import discard, mix64, possibly_in, read, saved, slices, word_hashes
 from ledgerwise.llm.components import connected_components
 
 #: What an expected empty subset costs, counted in index entries: all sets of its band meet there.
@@ -242,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         sized = saved(sized.mapInArrow(close, sized.select("a", "b", "key_a", "key_b").schema), "pairs")
         wanted = sized.select(F.col("key_a").alias(key), F.lit(True).alias("_leads")).union(
             sized.select("key_b", F.lit(False))).groupBy(key).agg(F.max("_leads").alias("_leads"))
-        texts = saved(source.join(wanted, key).dropDuplicates([key]), "pair-texts")
+        texts = saved(possibly_in(source, key, wanted).join(wanted, key).dropDuplicates([key]), "pair-texts")
         leading, all_texts = texts.filter("_leads").select(key, text), texts.select(key, text)
 
         def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

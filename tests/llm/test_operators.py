@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ledgerwise.llm import (language_model, line_dedup, mixing, near_duplicates, packing, quality, secrets, surrogates,
                             toxicity, vector_search)
+from ledgerwise.llm.common import possibly_in
 
 DOCS = "doc_id long, text string, source string, lang string"
 
@@ -95,6 +96,14 @@ def test_index_entries_stay_below_the_shingles(percent):
     assert len(owner) < len(hashes)
 
 
+def test_key_filter_keeps_all_rows_of_the_keys_and_few_others(spark):
+    ids = spark.range(20000).withColumn("bits", F.lit("own"))
+    keys = ids.filter("id % 100 = 3").select("id")
+    kept = possibly_in(ids, "id", keys)
+    assert kept.columns == ["id", "bits"]
+    assert kept.join(keys, "id").count() == 200 and kept.count() < 220
+
+
 def test_repeated_passages_leave_one_copy(spark):
     passage = "\n".join(words(k, 60) for k in (1, 2))
     own = [words(k, 12) for k in range(10, 16)]
