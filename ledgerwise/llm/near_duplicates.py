@@ -11,8 +11,9 @@ and the number of (mostly empty) subsets a set may leave out, by size band.
 Sets that share an index entry are compared: by size, by a sketch that bounds
 their difference from below, and then exactly.  Not all pairs of an entry
 are: links are only needed until its sets are connected.  First every set is
-compared with the pivot of each of its entries, the set that shares most.  Then the sets of
-an entry that are still apart are compared in tiles, which only let likely pairs out.
+compared with the pivot of each of its entries, the set that shares most.  Then the sets that
+have a pivot in common and are still apart are compared in tiles, which only let likely pairs out.
+Sets mostly share many entries with the same pivot, so they meet once and not once an entry.
 """
 
 from __future__ import annotations
@@ -155,7 +156,7 @@ def least_difference(a: bytes, b: bytes) -> int:
 
 
 def close_pairs(table: pa.Table, percent: int) -> pa.Table:
-    """Pairs between two tiles of an entry's sets that may be similar and are not connected yet."""
+    """Pairs between two tiles of a pivot's sets that may be similar and are not connected yet."""
     node, root, n, tile = (np.asarray(table.column(c)) for c in ("node", "root", "n", "tile"))
     whole = [np.frombuffer(s, np.uint8) for s in table.column("sketch").to_pylist()]
     width = np.array([len(s) for s in whole])
@@ -265,26 +266,26 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     weighed = saved(sharing.join(sharing.groupBy("node").agg(F.count("*").alias("weight")), "node"), "weighed-members")
     discard(*parts)
     best = F.first("node").over(Window.partitionBy("entry").orderBy(F.desc("weight"), "node"))
-    members = saved(weighed.select("entry", "node", best.alias("pivot")), "members")
+    members = saved(weighed.select(best.alias("pivot"), "node").distinct(), "members")
     discard(weighed)
-    links = verified(members.filter("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), keys)
+    links = verified(members.filter("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")), keys)
     roots = connected_components(links)
 
-    # What the pivots left apart is compared in tiles, entry by entry.
-    rooted = saved(members.select("entry", "node").join(roots, "node", "left").select(
-        "entry", "node", F.coalesce("root", "node").alias("root")), "rooted")
+    # What the pivots left apart is compared in tiles, pivot by pivot.
+    rooted = saved(members.join(roots, "node", "left").select(
+        "pivot", "node", F.coalesce("root", "node").alias("root")), "rooted")
     discard(members)
-    split = rooted.groupBy("entry").agg(
+    split = rooted.groupBy("pivot").agg(
         F.min("root").alias("r"), F.max("root").alias("s"), F.count("*").alias("n")).filter("r != s and n > 2")
-    apart = saved(rooted.join(split.select("entry", F.ceil(F.col("n") / TILE_SETS).cast("int").alias("tiles")), "entry"), "apart")
+    apart = saved(rooted.join(split.select("pivot", F.ceil(F.col("n") / TILE_SETS).cast("int").alias("tiles")), "pivot"), "apart")
     discard(rooted)
     if not apart.isEmpty():
         left = saved(keys.join(apart.select("node").distinct(), "node", "left_semi"), "sets-left")
         placed = apart.join(left.select("node", "n", "sketch").hint("merge"), "node").withColumn(
             "tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
         paired = placed.withColumn("u", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-            "entry", F.least("tile", "u").alias("i"), F.greatest("tile", "u").alias("j"), "tile", "node", "root", "n", "sketch")
-        pairs = paired.groupBy("entry", "i", "j").applyInArrow(lambda t: close_pairs(t, percent), "a long, b long")
+            "pivot", F.least("tile", "u").alias("i"), F.greatest("tile", "u").alias("j"), "tile", "node", "root", "n", "sketch")
+        pairs = paired.groupBy("pivot", "i", "j").applyInArrow(lambda t: close_pairs(t, percent), "a long, b long")
         links = links.unionByName(verified(pairs.distinct(), left))
         roots = connected_components(links)
         discard(left)

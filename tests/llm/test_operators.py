@@ -89,6 +89,23 @@ def test_similar_sets_always_share_an_index_entry():
         assert set(entry[owner == 0]) & set(entry[owner == 1])
 
 
+def test_sets_that_share_many_entries_meet_once_a_pivot(spark, monkeypatch):
+    base, rows = words(20, 300).split(), {}
+    texts = [" ".join(f"own{i}" if k % 60 == 10 * i else w for k, w in enumerate(base)) for i in range(6)]  # 76 % alike
+    texts += [texts[0], None, "", "one two"]
+
+    def counted(df, name, saved=near_duplicates.saved):
+        table = saved(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(near_duplicates, "saved", counted)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(frame, words=4, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 if i == 6 else i for i in range(10)}
+    assert 6 <= rows["apart"] <= 6 * 6
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_index_entries_stay_below_the_shingles(percent):
     hashes = np.random.default_rng(6).integers(0, 2**62, 20 * 330).astype(np.uint64)
