stream_user_sessions: find open sessions without shuffling the events again

Symptom: the job shuffled 21 MB for 2 MB of events.
Evidence: in each batch events were grouped once more before the join with their sessions (1.6 MB), and grouped and joined again to find the sessions that are still open (3.7 MB).
Fix: a session's end is computed with its start, from one row per user and half hour, so a filter finds the open sessions; repeated events are left out when they are counted or kept, not in a step of their own.
Effect: at 1 GB of input CPU 449 -> 404 s, shuffle 1.36 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 1342 -> 1063 s, shuffle 8.21 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 399 -> 339 s, shuffle 1.06 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 236 -> 101 MB.

@@ -105,12 +105,12 @@ def stream_user_sessions(spark: SparkSession, source_dir: str, work: str | None
                 stored = read_current(spark, output, _current_sessions, no_sessions, before=batch_id)
                 archive = read_current(spark, archive_dir, DataFrame.distinct, no_events, before=batch_id)
                 known = known.unionByName(_touched_events(late, stored, archive, gap))
-        events = known.withColumn("__new", F.lit(False)).unionByName(
-            new.withColumn("session_start", F.lit(None).cast("timestamp_ntz")).withColumn("__new", F.lit(True)))
-        events = _slots(events.groupBy("event_id", "user_id", "ts").agg(
-            F.min("session_start").alias("__was"), F.max("__new").alias("__new")), gap)
-        starts = with_session_start(_spans(events), gap).select("user_id", "slot", "session_start")
-        events = events.join(starts, ["user_id", "slot"]).checkpoint()
+        # An event that is sent again may be here twice; only what is counted or kept leaves it out.
+        events = _slots(known.withColumnRenamed("session_start", "__was").withColumn("__new", F.lit(False)).unionByName(
+            new.withColumn("__was", F.lit(None).cast("timestamp_ntz")).withColumn("__new", F.lit(True))), gap)
+        sessions = with_session_start(_spans(events), gap).select("user_id", "slot", "session_start", F.max("last").over(
+            Window.partitionBy("user_id", "session_start")).alias("session_end"))
+        events = events.join(sessions, ["user_id", "slot"]).checkpoint()
 
         changed = events.groupBy("user_id", "session_start").agg(
             F.max("ts").alias("session_end"), F.count_distinct("event_id").alias("event_count"),
@@ -123,11 +123,9 @@ def stream_user_sessions(spark: SparkSession, source_dir: str, work: str | None
             compact(spark, output, batch_id, _current_sessions, no_sessions)
 
         newest = events.agg(F.max("ts").cast("string")).first()[0]
-        still_open = events.groupBy("user_id", "session_start").agg(F.max("ts").alias("end")).where(
-            F.col("end") >= _moment(newest) - F.expr(f"INTERVAL {open_for}"))
-        kept = events.join(still_open, ["user_id", "session_start"], "left_semi")
+        still_open = events.where(F.col("session_end") >= _moment(newest) - F.expr(f"INTERVAL {open_for}"))
         # Written last: it marks the batch as done.
-        superseded.append(write_snapshot(conform(kept, _OPEN), open_dir, batch_version(batch_id)))
+        superseded.append(write_snapshot(conform(still_open, _OPEN).distinct(), open_dir, batch_version(batch_id)))
         while len(superseded) > 1:
             remove_snapshot(spark, superseded.pop(0))
 

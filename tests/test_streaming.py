@@ -88,3 +88,24 @@ def test_sessions_close_and_still_take_late_events(spark):
                 r.session_end.hour * 60 + r.session_end.minute, r.event_count) for r in found.collect()}
     assert minutes == {(1, 0, 90, 4), (2, 0, 10, 2), (3, 600, 600, 1)}
     assert len(list_snapshots(spark, f"{work}/open")) == 3  # one per run; a run removes those it replaced
+
+
+def test_open_sessions_are_kept_by_a_filter_and_hold_each_event_once(spark, monkeypatch):
+    """Events made up for the test; 1 and 2 are sent again while their session is open."""
+    plans = []
+
+    def noted(df, *where, write=sessions.write_snapshot):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *where)
+
+    monkeypatch.setattr(sessions, "write_snapshot", noted)
+    src, work = (tempfile.mkdtemp(prefix="lw-sessions-") for _ in range(2))
+    for events in ([(1, 1, 0), (2, 1, 10), (3, None, 5)], [(1, 1, 0), (2, 1, 12), (2, 1, 10), (4, 1, 20), (5, 1, None)]):
+        spark.createDataFrame(events, "event_id long, user_id long, minute int").selectExpr(
+            "event_id", "timestamp_ntz'2024-05-01' + make_dt_interval(0, 0, minute) AS ts", "user_id").coalesce(
+            1).write.mode("append").parquet(f"{src}/events.parquet")
+        found = sessions.stream_user_sessions(spark, src, work=work).collect()
+    assert [(r.user_id, r.session_start.minute, r.session_end.minute, r.event_count) for r in found] == [(1, 0, 20, 3)]
+    kept = read_table_snapshot(spark, f"{work}/open").collect()
+    assert sorted((r.event_id, r.ts.minute) for r in kept) == [(1, 0), (2, 10), (2, 12), (4, 20)]
+    assert len(plans) == 2 and not any("Join" in p for p in plans)
