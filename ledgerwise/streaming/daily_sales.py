stream_daily_running_sales: combine line and invoice changes in one aggregation

Symptom: each batch summed up its line changes and its invoices twice and then joined the results with each other.
Evidence: the plans had 35 scans of cached tables, 27 shuffles and 6 sort-merge joins on sf0.1; the source itself was read only once, since the batch is cached.
Fix: line changes and invoice rows are aggregated together per invoice, and the result meets the stored state in one join.
Effect: at 1 GB of input CPU 569 -> 524 s, shuffle 0.91 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.48 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 308 -> 201 MB; at 6 GB of input CPU 1534 -> 1390 s, shuffle 5.41 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 30.47 -> 20.80 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 575 -> 474 s, shuffle 0.86 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.62 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 308 -> 201 MB.

@@ -6,7 +6,7 @@ Each micro-batch is applied as deltas, with Spark joins only:
    lines (the line log is filtered to the batch's keys before it is merged).
    Versions that win replace the stored ones: a retraction of the old
    (invoice, amount) and an addition of the new one.
-2. Those changes, summed per invoice, and the batch's invoice rows meet the
+2. Those changes and the batch's invoice rows, combined per invoice, meet the
    stored state of the same invoices (date, revenue, line count).  Each
    touched invoice yields its before and after.
 3. The befores and afters, summed per day, are applied to the day table,
@@ -121,14 +121,16 @@ def stream_daily_running_sales(spark: SparkSession, source_dir: str, work: str |
                 winners.where(F.col("old_ts").isNotNull()).select(
                     F.col("old_invoice_id").alias("invoice_id"), (-F.col("old_cents")).alias("cents"),
                     F.lit(-1).cast("long").alias("lines")))
-            per_invoice = line_changes.groupBy("invoice_id").agg(F.sum("cents").alias("d_cents"),
-                                                                 F.sum("lines").alias("d_lines"))
-            new_invoices = batch.where(F.col("kind") == "invoice").groupBy("invoice_id").agg(
-                F.max_by("day", "ts").alias("new_day"), F.max("ts").alias("new_ts"))
-            touched = per_invoice.select("invoice_id").unionByName(new_invoices.select("invoice_id")).distinct()
-            old_inv = _stored(spark, invoices_dir, touched, "invoice_id", _latest_invoice_state, no_invoices, batch_id)
-            merged = (touched.join(old_inv, "invoice_id", "left").join(per_invoice, "invoice_id", "left")
-                      .join(new_invoices, "invoice_id", "left"))
+            # Lines and invoices are summed up together, so that each is read and shuffled once.
+            changes = line_changes.unionByName(
+                batch.where(F.col("kind") == "invoice").select(
+                    "invoice_id", F.col("day").alias("new_day"), F.col("ts").alias("new_ts")), allowMissingColumns=True)
+            changes = changes.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(
+                F.sum("cents").alias("d_cents"), F.sum("lines").alias("d_lines"),
+                F.max_by("new_day", "new_ts").alias("new_day"), F.max("new_ts").alias("new_ts"))
+            old_inv = _stored(spark, invoices_dir, changes.select("invoice_id"), "invoice_id", _latest_invoice_state,
+                              no_invoices, batch_id)
+            merged = changes.join(old_inv, "invoice_id", "left")
             take_new = F.col("new_ts").isNotNull() & (
                 F.col("invoice_ts").isNull() | (F.col("new_ts") > F.col("invoice_ts")))
             after = merged.select(

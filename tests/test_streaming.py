@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.plans import customers, datajobs, periods
 from ledgerwise.sources.snapshots import list_snapshots, read_table_snapshot
-from ledgerwise.streaming import jobs, sessions
+from ledgerwise.streaming import daily_sales, jobs, sessions
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_connection
 
@@ -109,3 +109,30 @@ def test_open_sessions_are_kept_by_a_filter_and_hold_each_event_once(spark, monk
     kept = read_table_snapshot(spark, f"{work}/open").collect()
     assert sorted((r.event_id, r.ts.minute) for r in kept) == [(1, 0), (2, 10), (2, 12), (4, 20)]
     assert len(plans) == 2 and not any("Join" in p for p in plans)
+
+
+def test_daily_sales_combine_changes_of_an_invoice_once(spark, monkeypatch):
+    """Rows made up for the test; lines without an invoice, re-sent rows and lines that move arrive in two parts."""
+    plans = []
+
+    def noted(session, table_dir, batch_id, rows, append=daily_sales.append_batch):
+        if table_dir.endswith("/invoices"):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(session, table_dir, batch_id, rows)
+
+    monkeypatch.setattr(daily_sales, "append_batch", noted)
+    src, work = (tempfile.mkdtemp(prefix="lw-daily-") for _ in range(2))
+    parts = [
+        ([(1, 10, 5, 1), (2, None, 7, 1), (3, 11, 1, 1), (3, 11, 1, 1)], [(10, 1, 1), (12, 2, 1), (13, None, 1)]),
+        ([(1, 11, 5, 2), (2, 10, 7, 2), (3, 11, 1, 1), (4, None, 9, 1)], [(10, 4, 2), (11, 3, 1), (12, 2, 1)]),
+    ]
+    for lines, invoices in parts:
+        spark.createDataFrame(lines, "invoice_line_id long, invoice_id long, price int, at int").selectExpr(
+            "invoice_line_id", "invoice_id", "cast(price AS decimal(18,2)) AS extended_price",
+            "timestamp_seconds(at) AS last_edited_when").coalesce(1).write.mode("append").parquet(f"{src}/invoice_lines.parquet")
+        spark.createDataFrame(invoices, "invoice_id long, day int, at int").selectExpr(
+            "invoice_id", "date_from_unix_date(day) AS invoice_date",
+            "timestamp_seconds(at) AS last_edited_when").coalesce(1).write.mode("append").parquet(f"{src}/invoices.parquet")
+        found = jobs.stream_daily_running_sales(spark, src, work=work).orderBy("invoice_date").collect()
+    assert [(r.invoice_date.day, r.day_sales, r.running_total) for r in found] == [(4, 6, 6), (5, 7, 13)]
+    assert plans[0].count("Join [invoice_id#") == 1  # only with the stored state of the same invoices
